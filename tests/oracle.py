@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from importlib import resources
@@ -36,6 +37,8 @@ def sql_text(package: str, name: str) -> str:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return None
