@@ -1,10 +1,10 @@
-"""The rule and feature reports agree with DuckDB SQL over the same tables."""
+"""Reports agree with DuckDB SQL over the same tables (the SQL sits beside the code)."""
 
 from __future__ import annotations
 
 import pytest
 
-from depotflow.plans import rules, training_data
+from depotflow.plans import ingest, model, placements, rules, sources_check, training_data
 from oracle import assert_same_rows, duck, sql_text
 
 PLANS = "depotflow.plans"
@@ -21,6 +21,19 @@ CASES = [
     (rules.capacity_reason_counts, "capacity_reason_counts"),
     (rules.assignment_summary, "assignment_summary"),
     (rules.category_coverage, "category_coverage"),
+    (sources_check.validate_source_keys, "validate_source_keys"),
+    (placements.apply_placements, "apply_placements"),
+    (model.encode_labels, "encode_labels"),
+    (model.minmax_scale, "minmax_scale"),
+    (model.one_hot_levels, "one_hot_levels"),
+    (model.stratified_split, "stratified_split"),
+    (model.balanced_weights, "balanced_weights"),
+    (ingest.scan_documents, "scan_documents"),
+    (ingest.extract_page_text, "extract_page_text"),
+    (ingest.extract_receipt_fields, "extract_receipt_fields"),
+    (ingest.resolve_product_names, "resolve_product_names"),
+    (ingest.ambiguous_product_names, "ambiguous_product_names"),
+    (ingest.ingest_summary, "ingest_summary"),
 ]
 
 
@@ -30,6 +43,26 @@ def test_matches_sql(spark, sf_small, query, name):
 
 
 def test_ordered_training_set_is_sorted(spark, sf_small):
-    con = duck(sf_small)
     sql = sql_text(PLANS, "training_set") + "ORDER BY product_id, warehouse_id\n"
-    assert_same_rows(training_data.ordered_training_set(spark, sf_small), con, sql, ordered=True)
+    assert_same_rows(training_data.ordered_training_set(spark, sf_small), duck(sf_small), sql, ordered=True)
+
+
+def test_validate_source_keys_flags_repeated_pairs(spark):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = {r.check_name: r for r in sources_check.validate_source_keys(spark, odd).collect()}
+    assert rows["capacities_repeated_pair"].failing and rows["inventory_repeated_pair"].failing
+    assert not rows["products_shared_name"].failing
+
+
+def test_jobs_refuse_repeated_pairs(spark):
+    import os
+
+    from depotflow.operators.features import RepeatedPairError
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    with pytest.raises(RepeatedPairError):
+        training_data.training_set(spark, odd)
+    with pytest.raises(RepeatedPairError):
+        rules.capacity_check(spark, odd)
