@@ -178,16 +178,19 @@ def decide_requests(keys: DataFrame, pairs: DataFrame, chosen_status: str = ASSI
     """Status, warehouse and probability for every request key.
 
     ``keys`` holds ``product_id``, ``quantity`` and ``category`` (NULL when the
-    product is unknown).  Keys with a NULL quantity are still checked for
-    category first, so their status is INVALID_QUANTITY only when they have
-    candidates.
+    product is unknown).  The scored pairs are used once: one aggregate over
+    the (key, candidate) rows gives both the number of eligible warehouses and
+    the best passing one.  A NULL quantity never passes, so such a key is
+    INVALID_QUANTITY exactly when it has candidates.
     """
-    best = best_candidate(evaluate_requests(keys.where(F.col("quantity").isNotNull()), pairs))
-    counts = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_pairs"))
-    joined = join_on_key(keys, best, "left").join(counts, "product_id", "left")
-    n_eligible = F.coalesce(F.col("n_eligible"), F.col("n_pairs"))
+    best = best_candidate(evaluate_requests(keys, pairs))
+    joined = join_on_key(keys, best, "left")
     status = decision_status(
-        F.col("category"), n_eligible, F.col("quantity"), F.col("best_warehouse_id"), chosen_status
+        F.col("category"),
+        F.col("n_eligible"),
+        F.col("quantity"),
+        F.col("best_warehouse_id"),
+        chosen_status,
     )
     ok = status == F.lit(chosen_status)
     return joined.select(
