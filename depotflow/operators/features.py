@@ -102,8 +102,8 @@ def training_set(tables: Tables, sales_mode: str = "per_receipt") -> DataFrame:
     """One training row per historically assigned (product, warehouse) pair.
 
     ``sales_mode="per_receipt"`` multiplies the pair's sales by its receipt
-    count: historically every receipt row was joined to every sales row before
-    grouping, so a pair with 3 receipts and 10 units sold trains on 30.
+    count -- the training feature counts sales once per placed receipt -- so a
+    pair with 3 receipts and 10 units sold trains on 30.
     ``"per_pair"`` counts sales once, which is the value seen when scoring.
     """
     if sales_mode not in ("per_receipt", "per_pair"):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from depotflow.operators.preprocess import LABEL_SCHEMA, slot_names_of
 
 #: Forest settings: 200 trees, Gini, bootstrap, square-root feature sampling.
-#: Spark caps depth at 30; the trees of the original job were unbounded.
+#: Trees grow as deep as Spark allows (30 levels).
 NUM_TREES = 200
 MAX_DEPTH = 30
 SEED = 42
