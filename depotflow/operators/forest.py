@@ -32,6 +32,22 @@ MAX_DEPTH = 30
 SEED = 42
 
 
+def spread_for_scoring(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before the CPU-heavy tree traversal.
+
+    Candidate tables are small in bytes, so adaptive execution coalesces them
+    into very few partitions; scoring 200 deep trees per row would then run
+    in one task.  An explicit partition count (the larger of the cluster's
+    parallelism and the shuffle partition setting) is kept as given.
+    """
+    spark = df.sparkSession
+    count = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+    )
+    return df.repartition(count)
+
+
 class MissingModelPart(FileNotFoundError):
     """A part of a saved model bundle is missing or unreadable."""
 
@@ -92,7 +108,7 @@ class ModelBundle:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Prepared features plus the forest's ``probability`` and ``prediction`` columns."""
-        return self.forest.transform(self.prep.transform(df))
+        return self.forest.transform(self.prep.transform(spread_for_scoring(df)))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probabilities`` (one per class, label order) and own-class ``probability``."""
