@@ -141,6 +141,8 @@ class Models:
 def fit_models(counts: dict[str, list[dict[str, np.ndarray]]]) -> Models:
     """Interpolated Kneser-Ney probabilities from each language's counts."""
     languages = sorted(counts)
+    if not languages:
+        return Models([], [], [], 0.0, np.zeros(0))
     characters = max([1, *(t[0]["gram"].size for t in counts.values())])
     models = Models(languages, [], [], float(-np.log(characters + 1)), np.full(len(languages), np.inf))
     for size in range(1, ORDER + 1):

@@ -136,10 +136,11 @@ def assess_documents(docs: DataFrame, limits: Limits = Limits(), with_text: bool
 
 def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents that pass, without their failing lines; same columns as ``docs``."""
-    judged = assess_documents(docs, limits).where("kept")
+    own = {name: f"own {name}" for name in docs.columns if name != "text"}  # apart from the columns of the verdict
+    judged = assess_documents(docs.withColumnsRenamed(own), limits).where("kept")
     text = F.coalesce("cleaned", "text")
-    changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return judged.withColumns(changed).select(docs.columns)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return judged.select(*(new[c].alias(c) if c in new else F.col(own[c]).alias(c) for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,11 +123,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch], weight: int | None, most: in
     """Rows sorted by their first column in parts of about ``most``, and whether a part goes on with the last one's key.
 
     Parts end where the key changes, unless one key alone fills more than a part.
-    ``weight`` is the column of bytes that counts, else rows do.
+    ``weight`` is the column of bytes that counts, else rows do.  Stretches that rows of
+    the same document repeat, which follow each other, come once.
     """
     waiting: list[pa.RecordBatch] = []
     held, before = 0, None
+    last = np.full((3, 1), -1)
     for batch in batches:
+        at = np.stack([batch.column(name).to_numpy() for name in ("key", "doc_id", "place")])
+        at = np.concatenate([last, at], axis=1)
+        batch, last = batch.filter(pa.array((at[:, 1:] != at[:, :-1]).any(axis=0))), at[:, -1:]
         if not batch.num_rows:
             continue
         waiting.append(batch)
