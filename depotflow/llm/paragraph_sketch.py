@@ -216,7 +216,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         if rows:
             yield compare(rows, following)
 
-    return with_successor(docs, 4 * parts).mapInArrow(run, RESULT)
+    return with_successor(docs, 16 * parts).mapInArrow(run, RESULT)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
