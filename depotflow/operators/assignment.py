@@ -84,9 +84,14 @@ def candidate_pair_features(products_with_category: DataFrame, tables: Tables) -
     are counted once per pair).
     """
     pairs = eligible_product_warehouses(products_with_category, accepted_categories(tables.warehouses))
+    return pair_features(pairs, products_with_category, tables)
+
+
+def pair_features(pairs: DataFrame, products: DataFrame, tables: Tables) -> DataFrame:
+    """Features of ``(product_id, warehouse_id)`` pairs, with the category that ``products`` gives each product."""
     rows = with_pair_numbers(pairs, tables)
     return (
-        rows.join(products_with_category.select("product_id", "category"), "product_id")
+        rows.join(products.select("product_id", "category"), "product_id")
         .join(tables.warehouses.select("warehouse_id", "categories"), "warehouse_id")
         .select(
             "product_id",
@@ -247,6 +252,7 @@ __all__ = [
     "decide_pending",
     "decide_requests",
     "evaluate_requests",
+    "pair_features",
     "pending_pair_features",
     "pending_products",
     "pending_request_keys",

@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.sources.committed import committed_folders
 from depotflow.operators.preprocess import LABEL_SCHEMA, slot_names_of
 
 #: Forest settings: 200 trees, Gini, bootstrap, square-root feature sampling.
@@ -128,7 +129,7 @@ class ModelBundle:
 
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> str:
-    """Write the three parts below ``path``, replacing an earlier bundle."""
+    """Write the three parts below ``path``; the label table comes last and marks the bundle as complete."""
     bundle.prep.write().overwrite().save(f"{path}/prep")
     bundle.forest.write().overwrite().save(f"{path}/forest")
     spark.createDataFrame(bundle.labels, LABEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -137,6 +138,12 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> str:
     return path
 
 
+def published_bundle_dir(spark: SparkSession, models_dir: str) -> str | None:
+    """The newest complete bundle among the versions in ``models_dir``."""
+    complete = committed_folders(spark, f"{models_dir}/v*/labels")
+    return complete[-1].removesuffix("/labels") if complete else None
+
+
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     """Read a bundle; raise :class:`MissingModelPart` if a part is missing."""
     try:

@@ -10,24 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.forest import load_bundle
-from depotflow.plans.model import trained
+from depotflow.plans.model import published_bundle
 from depotflow.session import new_version_name, work_dir
-from depotflow.sources.tables import load_tables, read_table
+from depotflow.sources.committed import stream_source
+from depotflow.sources.tables import load_tables, read_table, table_path
 from depotflow.streaming import assign_stream, ingest_stream
 
 
 def ingest_receipts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the inbox listing as a stream; one row per document path."""
     run_dir = work_dir(spark, "ingest-stream", new_version_name())
+    source, glob = stream_source(spark, table_path(tables_dir, "receipt_docs"))
     ingest_stream.run_ingest_stream(
         spark,
-        tables_dir,
+        source,
         read_table(spark, tables_dir, "products"),
         read_table(spark, tables_dir, "receipts"),
         f"{run_dir}/sink",
         f"{run_dir}/checkpoint",
-        glob="receipt_docs.parquet",
+        glob=glob,
     )
     return ingest_stream.ingested(spark, f"{run_dir}/sink")
 
@@ -35,16 +36,17 @@ def ingest_receipts_incremental(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_assign_new_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assign pending receipts as a stream over the receipts table; one row per receipt."""
     tables = load_tables(spark, tables_dir)
-    bundle = load_bundle(spark, trained(spark, tables_dir).bundle_dir)
+    bundle = published_bundle(spark, tables_dir)
     run_dir = work_dir(spark, "assign-stream", new_version_name())
+    source, glob = stream_source(spark, table_path(tables_dir, "receipts"))
     assign_stream.run_assign_stream(
         spark,
-        tables_dir,
+        source,
         tables,
         bundle,
         f"{run_dir}/sink",
         f"{run_dir}/checkpoint",
-        glob="receipts.parquet",
+        glob=glob,
     )
     results = assign_stream.decided(spark, f"{run_dir}/sink")
     assign_stream.write_back(tables.receipts, results).write.parquet(f"{run_dir}/receipts")

@@ -31,6 +31,7 @@ from depotflow.operators.forest import (
     ModelBundle,
     fit_forest,
     load_bundle,
+    published_bundle_dir,
     save_bundle,
 )
 from depotflow.operators.preprocess import (
@@ -51,7 +52,8 @@ from depotflow.operators.split import (
     split_rows,
 )
 from depotflow.session import new_version_name, work_dir
-from depotflow.sources.tables import Tables, load_tables
+from depotflow.sources.committed import table_state
+from depotflow.sources.tables import OPERATIONAL_TABLES, Tables, load_tables, table_path
 
 
 @dataclass
@@ -66,19 +68,25 @@ class TrainedModel:
     predictions_dir: str
 
 
-_RUNS: dict[tuple[str, str], TrainedModel] = {}
-_ROWS: dict[tuple[str, str], str] = {}
+_RUNS: dict[tuple, TrainedModel] = {}
+_ROWS: dict[tuple, str] = {}
 
 
 def _tables_key(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def default_bundle_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where the model trained on ``tables_dir`` is saved (overwritten by each run)."""
+def models_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of all models trained on ``tables_dir``, one version each."""
     return work_dir(spark, "models", _tables_key(tables_dir))
 
 
+def _session_key(spark: SparkSession, tables_dir: str) -> tuple:
+    """Names the tables as they stand: reports share a run only until a table changes."""
+    states = (table_state(spark, table_path(tables_dir, name)) for name in OPERATIONAL_TABLES)
+    return (spark.sparkContext.applicationId, *states)
+
+
 def _with_label(df: DataFrame, bundle: ModelBundle, k: int) -> DataFrame:
     meta = {"ml_attr": {"type": "nominal", "name": "label", "num_vals": k}}
     return df.withColumn("label", bundle.label_of(F.col("warehouse_id")).cast("double")).withMetadata(
@@ -103,7 +111,7 @@ def write_training_rows(spark: SparkSession, tables: Tables, sales_mode: str = "
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The session's written training rows for ``tables_dir`` (built on first use)."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = _session_key(spark, tables_dir)
     if key not in _ROWS:
         _ROWS[key] = write_training_rows(spark, load_tables(spark, tables_dir))
     return spark.read.parquet(_ROWS[key])
@@ -150,14 +158,20 @@ def train(
 
 
 def trained(spark: SparkSession, tables_dir: str) -> TrainedModel:
-    """The session's training run on ``tables_dir``, training on first use."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    """The session's training run on the tables as they stand, training and publishing on first use."""
+    key = _session_key(spark, tables_dir)
     if key not in _RUNS:
         rows = training_rows(spark, tables_dir)
-        _RUNS[key] = train(spark, rows, default_bundle_dir(spark, tables_dir))
+        _RUNS[key] = train(spark, rows, f"{models_dir(spark, tables_dir)}/{new_version_name()}")
     return _RUNS[key]
 
 
+def published_bundle(spark: SparkSession, tables_dir: str) -> ModelBundle:
+    """The newest published model; a missing part aborts.  Trains only if none was ever published."""
+    saved = published_bundle_dir(spark, models_dir(spark, tables_dir))
+    return load_bundle(spark, saved or trained(spark, tables_dir).bundle_dir)
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -198,10 +212,10 @@ def top_features(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataF
 
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the trained bundle (replacing the previous one) and return its label table."""
+    """Publish the trained bundle as the newest version and return its label table."""
     run = trained(spark, tables_dir)
-    save_bundle(spark, run.bundle, run.bundle_dir)
-    return spark.read.schema(LABEL_SCHEMA).parquet(f"{run.bundle_dir}/labels")
+    version = save_bundle(spark, run.bundle, f"{models_dir(spark, tables_dir)}/{new_version_name()}")
+    return spark.read.schema(LABEL_SCHEMA).parquet(f"{version}/labels")
 
 
 def candidate_scores(spark: SparkSession, tables: Tables, bundle: ModelBundle) -> DataFrame:
@@ -214,13 +228,13 @@ def candidate_scores(spark: SparkSession, tables: Tables, bundle: ModelBundle) -
 
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the saved bundle (failing if a part is missing) and score the candidates."""
-    bundle = load_bundle(spark, trained(spark, tables_dir).bundle_dir)
+    bundle = published_bundle(spark, tables_dir)
     return candidate_scores(spark, load_tables(spark, tables_dir), bundle).drop("probabilities")
 
 
 def score_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All class probabilities and the own-class probability of every candidate pair."""
-    bundle = load_bundle(spark, trained(spark, tables_dir).bundle_dir)
+    bundle = published_bundle(spark, tables_dir)
     return candidate_scores(spark, load_tables(spark, tables_dir), bundle)
 
 
