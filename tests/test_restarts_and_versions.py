@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,18 @@ def test_category_of_the_request_decides(spark, tables):
     assert set(seen) == {(1, "toys"), (2, "shoes")}
 
 
+def test_decisions_by_key_settle_every_pending_receipt(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(assign, "published_bundle", lambda *_: _Bundle)
+    by_key = assign.assignment_decisions_by_key(spark, sf_small).collect()
+    assert len({(r.product_id, r.quantity) for r in by_key}) == len(by_key)
+    settled, one_by_one = Counter(), Counter()
+    for r in by_key:
+        settled[r.status, r.warehouse_id] += r.receipts
+    for r in assign.assign_pending_receipts(spark, sf_small).collect():
+        one_by_one[r.status, r.warehouse_id] += 1
+    assert settled == one_by_one
+
+
 def test_changed_tables_change_the_training_rows(spark, sf_small, scratch):
     for name in SCHEMAS:
         spark.read.parquet(table_path(sf_small, name)).write.parquet(table_path(scratch, name))
