@@ -161,7 +161,7 @@ def lines_to_drop(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Da
         for batch in batches:
             at = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
             new = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero(np.r_[True, (at[:, 1:] != at[:, :-1]).any(axis=0) | new[1:], ][: batch.num_rows])
+            cuts = np.flatnonzero(np.r_[True, (at[:, 1:] != at[:, :-1]).any(axis=0) | new[1:]][: batch.num_rows])
             for a, b in zip(cuts, [*cuts[1:], batch.num_rows]):
                 if new[a]:
                     now, arrays, a = tuple(at[:, a]), Shard(batch.column(2)[a].as_py()), a + 1
