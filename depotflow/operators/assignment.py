@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.functions.capacity import capacity_passes, capacity_reasons, free_space, occupancy
+from depotflow.functions.capacity import MAX_OCCUPANCY, capacity_passes, capacity_reasons, free_space, occupancy
 from depotflow.functions.categories import has_category
 from depotflow.operators.eligibility import (
     NO_CATEGORY,
@@ -106,7 +106,9 @@ def pair_features(pairs: DataFrame, products: DataFrame, tables: Tables) -> Data
     )
 
 
-def with_capacity_verdict(df: DataFrame, quantity: Column | None = None) -> DataFrame:
+def with_capacity_verdict(
+    df: DataFrame, quantity: Column | None = None, max_occupancy: float = MAX_OCCUPANCY
+) -> DataFrame:
     """Add ``occupancy``, ``free_space``, ``reasons`` and ``passes``.
 
     ``df`` needs ``stock`` and ``max_units`` (already defaulted to 0) and a
@@ -117,8 +119,8 @@ def with_capacity_verdict(df: DataFrame, quantity: Column | None = None) -> Data
     return (
         df.withColumn("occupancy", occupancy(s, m, q))
         .withColumn("free_space", free_space(s, m, q))
-        .withColumn("reasons", capacity_reasons(s, m, q))
-        .withColumn("passes", capacity_passes(s, m, q))
+        .withColumn("reasons", capacity_reasons(s, m, q, max_occupancy))
+        .withColumn("passes", capacity_passes(s, m, q, max_occupancy))
     )
 
 
@@ -129,7 +131,7 @@ def scored_pairs(pair_features: DataFrame, scorer: Scorer | None) -> DataFrame:
     return scorer(pair_features)
 
 
-def evaluate_requests(keys: DataFrame, pairs: DataFrame) -> DataFrame:
+def evaluate_requests(keys: DataFrame, pairs: DataFrame, max_occupancy: float = MAX_OCCUPANCY) -> DataFrame:
     """Every (request key, eligible warehouse) row with its capacity verdict.
 
     ``keys`` holds ``product_id`` and ``quantity``; ``pairs`` holds scored
@@ -140,7 +142,7 @@ def evaluate_requests(keys: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs.select("product_id", "warehouse_id", "stock", "max_units", "probability"),
         "product_id",
     )
-    return with_capacity_verdict(cand)
+    return with_capacity_verdict(cand, max_occupancy=max_occupancy)
 
 
 def best_candidate(candidates: DataFrame) -> DataFrame:
@@ -179,7 +181,9 @@ def decision_status(category: Column, n_eligible: Column, quantity: Column, best
     )
 
 
-def decide_requests(keys: DataFrame, pairs: DataFrame, chosen_status: str = ASSIGNED) -> DataFrame:
+def decide_requests(
+    keys: DataFrame, pairs: DataFrame, chosen_status: str = ASSIGNED, max_occupancy: float = MAX_OCCUPANCY
+) -> DataFrame:
     """Status, warehouse and probability for every request key.
 
     ``keys`` holds ``product_id``, ``quantity`` and ``category`` (NULL when the
@@ -188,7 +192,7 @@ def decide_requests(keys: DataFrame, pairs: DataFrame, chosen_status: str = ASSI
     the best passing one.  A NULL quantity never passes, so such a key is
     INVALID_QUANTITY exactly when it has candidates.
     """
-    best = best_candidate(evaluate_requests(keys, pairs))
+    best = best_candidate(evaluate_requests(keys, pairs, max_occupancy))
     joined = join_on_key(keys, best, "left")
     status = decision_status(
         F.col("category"),
@@ -225,11 +229,13 @@ def pending_products(tables: Tables, keys: DataFrame) -> DataFrame:
     )
 
 
-def decide_pending(tables: Tables, scorer: Scorer | None, keys: DataFrame | None = None) -> DataFrame:
+def decide_pending(
+    tables: Tables, scorer: Scorer | None, keys: DataFrame | None = None, max_occupancy: float = MAX_OCCUPANCY
+) -> DataFrame:
     """Decision per pending request key (see :func:`decide_requests`)."""
     keys = pending_request_keys(tables) if keys is None else keys
     pairs = scored_pairs(pending_pair_features(tables, keys), scorer)
-    return decide_requests(keys, pairs, ASSIGNED)
+    return decide_requests(keys, pairs, ASSIGNED, max_occupancy)
 
 
 def receipt_decisions(pending: DataFrame, decisions: DataFrame) -> DataFrame:

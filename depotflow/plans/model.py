@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ from depotflow.operators.preprocess import (
     minmax_table,
 )
 from depotflow.operators.split import (
+    DEFAULT_TEST_FRACTION,
     ClassQuota,
     allot_test_quotas,
     balanced_weights as class_weights,
@@ -56,6 +58,10 @@ from depotflow.sources.committed import table_state
 from depotflow.sources.tables import OPERATIONAL_TABLES, Tables, load_tables, table_path
 
 
+#: Parts that training rows are dealt out in.  Bootstrap samples depend on it, so it isn't taken from the cluster.
+FIT_PARTITIONS = 32
+
+
 @dataclass
 class TrainedModel:
     """Everything one training run produced."""
@@ -117,6 +123,31 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(_ROWS[key])
 
 
+def fit_classifier(
+    rows: DataFrame,
+    prep: PipelineModel,
+    weights: dict[int, float],
+    num_trees: int = NUM_TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
+    partitions: int = FIT_PARTITIONS,
+) -> ModelBundle:
+    """A forest over all ``rows``, prepared by ``prep``, one class per warehouse in ``weights``.
+
+    The same rows, seed and ``partitions`` give the same trees on any cluster.
+    """
+    bundle = ModelBundle(prep, None, [(warehouse, label) for label, warehouse in enumerate(sorted(weights))])
+    prepared = (
+        _with_label(prep.transform(rows), bundle, len(weights))
+        .withColumn("weight", _weight_column(weights))
+        .select(*PAIR, "features", "label", "weight")
+        .repartition(partitions, *PAIR)
+        .sortWithinPartitions(*PAIR)
+    )
+    bundle.forest = fit_forest(prepared, num_trees, max_depth, seed)
+    return bundle
+
+
 def train(
     spark: SparkSession,
     rows: DataFrame,
@@ -124,33 +155,29 @@ def train(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
+    test_fraction: tuple[int, int] = DEFAULT_TEST_FRACTION,
+    fit_on: str = "all",
 ) -> TrainedModel:
-    """Run the train job on written training ``rows``; save the bundle to ``bundle_dir``."""
+    """Run the train job on written training ``rows``; save the bundle to ``bundle_dir``.
+
+    ``test_fraction`` (numerator, denominator) of the rows is held out.  Ranges and
+    levels of the features come from all rows, or with ``fit_on="train"`` only from
+    those that aren't held out.
+    """
+    if fit_on not in ("all", "train"):
+        raise ValueError(f"unknown fit_on {fit_on!r}")
     run_dir = work_dir(spark, "training", new_version_name())
-
-    labels = sorted((int(r.warehouse_id), int(r.label)) for r in label_table(rows).collect())
-    state = fit_prep_state(rows)
-    prep = build_prep_model(state, rows)
-    quotas = allot_test_quotas(class_sizes(rows))
-
+    quotas = allot_test_quotas(class_sizes(rows), test_fraction)
     split_dir = f"{run_dir}/split"
     split_rows(rows, quota_table(spark, quotas), PAIR, seed).write.parquet(split_dir)
     split = spark.read.parquet(split_dir)
+    train_side, test_side = split.where(~F.col("is_test")), split.where(F.col("is_test"))
 
-    bundle = ModelBundle(prep, None, labels)  # forest set below
-    weights = class_weights(quotas)
-    train_side = (
-        _with_label(prep.transform(split.where(~F.col("is_test"))), bundle, len(labels))
-        .withColumn("weight", _weight_column(weights))
-        .select(*PAIR, "features", "label", "weight")
-        .repartition(spark.sparkContext.defaultParallelism, *PAIR)
-        .sortWithinPartitions(*PAIR)
-    )
-    bundle.forest = fit_forest(train_side, num_trees, max_depth, seed)
+    state = fit_prep_state(rows if fit_on == "all" else train_side)
+    bundle = fit_classifier(train_side, build_prep_model(state, rows), class_weights(quotas), num_trees, max_depth, seed)
     save_bundle(spark, bundle, bundle_dir)
 
     predictions_dir = f"{run_dir}/predictions"
-    test_side = split.where(F.col("is_test"))
     bundle.predict(test_side).select(
         *PAIR, F.col("warehouse_id").alias("actual"), "predicted"
     ).write.parquet(predictions_dir)
