@@ -219,14 +219,12 @@ def pending_request_keys(tables: Tables) -> DataFrame:
 def pending_pair_features(tables: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Candidate pair features for the products of the pending receipts."""
     keys = pending_request_keys(tables) if keys is None else keys
-    return candidate_pair_features(pending_products(tables, keys), tables)
+    return candidate_pair_features(pending_products(keys), tables)
 
 
-def pending_products(tables: Tables, keys: DataFrame) -> DataFrame:
-    """Distinct known products of the request keys, with their category."""
-    return keys.select("product_id").distinct().join(
-        tables.products.select("product_id", "category"), "product_id"
-    )
+def pending_products(keys: DataFrame) -> DataFrame:
+    """Distinct products of the request keys, with their category (NULL if unknown)."""
+    return keys.select("product_id", "category").distinct()
 
 
 def decide_pending(

@@ -35,6 +35,7 @@ from depotflow.operators.forest import (
     published_bundle_dir,
     save_bundle,
 )
+from depotflow.operators.neighbours import majority, nearest_neighbours
 from depotflow.operators.preprocess import (
     LABEL_SCHEMA,
     PrepState,
@@ -312,6 +313,22 @@ def candidate_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _neighbours(spark: SparkSession, tables_dir: str, exact: bool) -> DataFrame:
+    columns = [*PAIR, "features"]
+    known, asked = (matrix(spark, tables_dir).select(*columns) for matrix in (feature_matrix, candidate_feature_matrix))
+    return nearest_neighbours(known, asked, 5, work_dir(spark, "neighbours", new_version_name()), exact=exact)
+
+
+def knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse of each candidate pair by majority vote of its five nearest training rows."""
+    return majority(_neighbours(spark, tables_dir, exact=True))
+
+
+def knn_classify_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same vote among near training rows, searching one cell for each candidate pair."""
+    return majority(_neighbours(spark, tables_dir, exact=False)).drop("votes")
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, test rows and train rows per class of the seeded 80/20 split."""
     rows = training_rows(spark, tables_dir)

@@ -45,7 +45,7 @@ def unplaceable_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _evaluated_keys(tables: Tables) -> DataFrame:
     """Capacity verdict per (request key, eligible warehouse), with the key's receipt count."""
     keys = pending_request_keys(tables)
-    pairs = candidate_pair_capacity(pending_products(tables, keys), tables).withColumn(
+    pairs = candidate_pair_capacity(pending_products(keys), tables).withColumn(
         "probability", F.lit(None).cast("double")
     )
     counted = keys.select(*KEY, "receipts")
@@ -106,7 +106,7 @@ def assignment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = load_tables(spark, tables_dir)
     assert_unique_pairs(tables.capacities, tables.inventory)
     keys = pending_request_keys(tables)
-    pairs = candidate_pair_capacity(pending_products(tables, keys), tables).withColumn(
+    pairs = candidate_pair_capacity(pending_products(keys), tables).withColumn(
         "probability", F.lit(None).cast("double")
     )
     return (
