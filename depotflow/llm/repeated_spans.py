@@ -215,23 +215,25 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Bytes that each suffix in order shares with the one before it.
 
-    A suffix shares one byte less than the suffix that starts a byte earlier, if that
-    one's neighbour is a byte earlier too; only the others are compared byte by byte.
+    A suffix whose first byte is shared has one byte more in common than the suffix that
+    starts a byte later, if that one's neighbour is a byte later too; only the last of
+    such a chain is compared byte by byte.
     """
     size = text.size
     neighbour = np.full(size, -1)
     neighbour[order[1:]] = order[:-1]
     at = np.arange(size)
-    follows = np.r_[False, (neighbour[1:] > 0) & (neighbour[1:] - 1 == neighbour[:-1])]
+    equal = (neighbour >= 0) & (text == text[neighbour])
+    goes_on = equal & np.r_[neighbour[1:] == neighbour[:-1] + 1, False][:size]
     shared = np.zeros(size, np.int64)
-    left = np.flatnonzero(~follows & (neighbour >= 0))
+    left = np.flatnonzero(equal & ~goes_on)
     while left.size:
+        shared[left] += 1
         a, b = left + shared[left], neighbour[left] + shared[left]
         inside = np.maximum(a, b) < size
         left = left[inside][text[a[inside]] == text[b[inside]]]
-        shared[left] += 1
-    source = np.maximum.accumulate(np.where(follows, 0, at))
-    return np.maximum(shared[source] + source - at, 0)[order]
+    end = np.minimum.accumulate(np.where(goes_on, size, at)[::-1])[::-1]
+    return (shared[end] + end - at)[order]
 
 
 def repeated_in_shard(texts: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
