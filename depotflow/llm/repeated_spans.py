@@ -6,9 +6,9 @@ kept together as long as the smallest hash of the short strings inside them is t
 Equal strings have the same smallest hash, wherever they stand, so only stretches that
 share it need to be compared:
 
-1. Stretches are sorted by that hash.  One whose hash is alone repeats nothing; one that
-   equals an earlier stretch is removed whole.
-2. What is left, stretches that overlap others in part, is cut from the texts.  Shards
+1. Stretches are sorted by that hash.  One whose hash is alone repeats nothing.  Of equal
+   stretches the first two go on; any further copy is removed whole, like the second.
+2. What is left, stretches that repeat or overlap others, is cut from the texts.  Shards
    of them get a suffix array (Larsson-Sadakane refinement) and common prefixes
    (Kasai's recurrence).  Suffixes with ``LENGTH`` bytes in common form a class, whose
    earliest member stays.
@@ -153,7 +153,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], weight: int | None, most: in
 
 
 def classify(stretched: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
-    """``(doc_id, place, key)`` of stretches that repeat others: ``key`` is null where all of the stretch does."""
+    """``(doc_id, place, key)`` of stretches that repeat others: ``key`` is null for third and later copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
@@ -162,6 +162,8 @@ def classify(stretched: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
             order = np.lexsort((digest, key))
             new_key = np.r_[True, key[order][1:] != key[order][:-1]]
             new = new_key | np.r_[True, digest[order][1:] != digest[order][:-1]]
+            second = np.r_[False, new[:-1]] & ~new
+            copied = np.r_[second[1:], False]
             group = np.cumsum(new_key) - 1
             several = np.bincount(group, new)[group] > 1
             if goes_on or key[0] == key[-1]:  # a key that fills more than one part
@@ -169,9 +171,9 @@ def classify(stretched: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
                 known = (group == 0) & np.isin(digest[order], seen)
                 seen = np.union1d(seen, digest[order][(group == 0) & new])
                 new, several = new & ~known, several | (group == 0)
-            partly = new & (several | (digest[order] & 1 == 1))
-            chosen = ~new | partly
-            keys = pa.array(key[order][chosen], mask=~partly[chosen])
+            compared = second | new & (several | copied | (digest[order] & 1 == 1))
+            chosen = ~new | compared
+            keys = pa.array(key[order][chosen], mask=~compared[chosen])
             rows = order[chosen]
             yield pa.RecordBatch.from_arrays([pa.array(doc_id[rows]), pa.array(places[rows]), keys], ["doc_id", "place", "key"])
 
