@@ -1,8 +1,8 @@
 """Line-first quality rules: clean a text line by line, then judge what is left.
 
-A line fails if it doesn't end like a sentence, if it is navigation (a row of
-short links between separators) or if it is boilerplate.  Failing lines are
-removed.  A document is rejected if that takes too much of its text, if it has
+A short line fails if it doesn't end like a sentence or if it is boilerplate.  A long
+one, which may be a whole text, passes if it is mostly running words.  Navigation (a row
+of short links between separators) fails at any length.  Failing lines are removed.  A document is rejected if that takes too much of its text, if it has
 too few words, or if too many of its words stand in windows that it repeats.
 """
 
@@ -22,8 +22,19 @@ from depotflow.llm.corpus import read_documents, slices, utf8_texts
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-#: Ends of sentences in common scripts, closing quotes and brackets aside.
-SENTENCE_END = re.compile(r"""[.!?:;…。！？؟।][\s"'”’»)\]]*$""")
+#: Marks that end sentences, by script: Latin and Greek, Armenian, Arabic and Urdu, Syriac,
+#: Indic, Tibetan, Burmese, Ethiopic, Khmer, Mongolian, Chinese and Japanese.
+MARKS = ".!?:;…" "։" "؟۔؛" "܀܁܂" "।॥" "།༎" "၊။" "።፧፨" "។៕" "᠃᠉" "。！？｡．：；"
+CLOSING = r"""\s"'”’»›“)\]」』）】》〉"""
+SENTENCE_END = re.compile(rf"[{MARKS}][{CLOSING}]*$")
+SENTENCE_INSIDE = re.compile(rf"[{MARKS}][{CLOSING}]*\s")
+#: Thai and Lao sentences end without a mark.
+UNMARKED_END = re.compile(rf"[\u0E00-\u0EFF][{CLOSING}]*$")
+#: A word with nothing but punctuation around it.
+RUNNING_WORD = re.compile(r"""(?<!\S)["'“‘„«‹(\[¿¡-]*[^\W\d_][^\s#*$%&|<>{}=~^@\\]*(?!\S)""")
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Japanese, Chinese.
+UNSPACED = re.compile(r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]")
+UNSPACED_LETTERS = 3
 SEPARATORS = re.compile(r"[|•»›·]")
 BOILERPLATE = re.compile(
     r"cookie policy|privacy policy|terms of (use|service)|all rights reserved|enable javascript"
@@ -42,17 +53,40 @@ class Limits:
     max_repeated_percent: int = 30
     #: Largest share of a text's word characters that removed lines may take.
     max_lost: float = 0.5
-    #: Separators that make a line navigation.
+    #: Separators that make a line navigation, unless this many words stand between them.
     min_separators: int = 3
+    words_between: int = 5
+    #: Running words that make a line long, and fewer that do if a sentence ends among them.
+    long_line: int = 20
+    long_sentences: int = 10
+
+
+def unspaced_words(text: str) -> int:
+    """About how many words a text has in scripts that put no spaces between them."""
+    return 0 if text.isascii() else len(UNSPACED.findall(text)) // UNSPACED_LETTERS
+
+
+def running_words(line: str) -> int:
+    """Words of a line that don't just repeat the one before; 0 if most of it is no words."""
+    words = RUNNING_WORD.findall(line)
+    if 2 * len(words) < len(line.split()):
+        return 0
+    return sum(a != b for a, b in zip(words, ["", *words])) + unspaced_words(line)
 
 
 def line_passes(line: str, limits: Limits = Limits()) -> bool:
     """Whether a line that has a word is running text."""
-    if not SENTENCE_END.search(line):
-        return False
-    if len(SEPARATORS.findall(line)) >= limits.min_separators:
+    ends = SENTENCE_END.search(line) or UNMARKED_END.search(line)
+    separators = len(SEPARATORS.findall(line))
+    boilerplate = BOILERPLATE.search(line)
+    if ends and separators < limits.min_separators and not boilerplate:
+        return True
+    words = running_words(line)
+    if separators >= limits.min_separators and words < limits.words_between * (separators + 1):
         return False
-    return not BOILERPLATE.search(line)
+    if words >= limits.long_line:
+        return True
+    return not boilerplate and bool(ends or words >= limits.long_sentences and SENTENCE_INSIDE.search(line))
 
 
 def repeated_window_words(words: list[bytes], size: int) -> int:
@@ -81,7 +115,8 @@ def repeated_window_words(words: list[bytes], size: int) -> int:
 def assess(text: bytes, limits: Limits = Limits()) -> tuple[int, int, int, int, int, bool, bool, str | None]:
     """Counts, verdicts and cleaned text of one UTF-8 text.
 
-    The cleaned text is None where no line was removed.
+    The cleaned text is None where no line was removed.  The counts know only words
+    between white space; the last verdict also counts words that are written without.
     """
     words = text.split()
     word_bytes = text.translate(None, WHITE_SPACE)
@@ -101,8 +136,11 @@ def assess(text: bytes, limits: Limits = Limits()) -> tuple[int, int, int, int,
         else:
             lost += len(line.translate(None, WHITE_SPACE))
     repeated = repeated_window_words(words, limits.window_words)
-    failed = len(words) < limits.min_words or 100 * repeated > limits.max_repeated_percent * len(words)
-    keep = not failed and lost <= limits.max_lost * len(word_bytes)
+    few, repeating = len(words) < limits.min_words, 100 * repeated > limits.max_repeated_percent * len(words)
+    failed = few or repeating
+    if few:
+        few = len(words) + unspaced_words(text.decode("utf-8", "replace")) < limits.min_words
+    keep = not few and not repeating and lost <= limits.max_lost * len(word_bytes)
     cleaned = b"\n".join(kept).decode("utf-8", "replace") if len(kept) < len(lines) else None
     return len(words), int(chars), symbols, repeats, repeated, failed, keep, cleaned
 
