@@ -182,9 +182,10 @@ def near_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, max_bits: int = 3, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, text_key, code, component_id)`` for every row of ``docs``.
+    """``(doc_id, text_key, code, root, component_id)`` for every row of ``docs``.
 
-    ``component_id`` is the smallest ``doc_id`` that links reach, the document's
+    ``root`` is one fingerprint of the document's group and tells groups apart, also
+    where ids are null or repeated.  ``component_id`` is the smallest ``doc_id`` that links reach, the document's
     own included.  Texts without words share fingerprint 0 and are linked like any
     others.  A null ``doc_id`` never becomes a component's name unless no member
     has an id.
@@ -195,7 +196,7 @@ def near_duplicates(docs: DataFrame, max_bits: int = 3, shingle_words: int = 3)
     classes = codes.join(roots.withColumnRenamed("node", "code"), "code", "left")
     classes = classes.select("code", "least", F.coalesce("root", "code").alias("root"))
     named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(classes.join(named, "root").select("code", "component_id"), "code")
+    return rows.join(classes.join(named, "root").select("code", "root", "component_id"), "code")
 
 
 def keep_one_per_group(docs: DataFrame, max_bits: int = 3, shingle_words: int = 3) -> DataFrame:
@@ -205,7 +206,7 @@ def keep_one_per_group(docs: DataFrame, max_bits: int = 3, shingle_words: int =
     Other columns are untouched, whatever their names.
     """
     groups = near_duplicates(docs, max_bits, shingle_words)
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
     first = first.select(F.col("row.doc_id").alias("_kept_id"), F.col("row.text_key").alias("_kept_key"))
     keyed = docs.withColumn("_kept_key_own", text_key())
     same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_kept_key_own") == F.col("_kept_key"))
