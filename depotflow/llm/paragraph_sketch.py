@@ -7,7 +7,8 @@ away, and taking it out of its other cells frees more.  If peeling gets stuck, b
 the texts differ in more paragraphs than the table can hold, larger tables are tried.
 
 Long paragraphs are digested in runs of a few words, so that a change costs a text the
-run it falls in and not the whole paragraph.
+run it falls in and not the whole paragraph.  The words themselves decide where a run ends,
+so runs fall into step again after a word that was added or left out.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from depotflow.llm.corpus import read_documents, slices, text_key
 
-#: Words of a paragraph that are digested together.
-PIECE_WORDS = 4
+#: A piece of a paragraph ends at a word whose digest is the smallest among so many on either side.
+REACH = 2
 #: Cells of a fingerprint; each digest goes to one cell of each third.
 CELLS = 24
 #: Documents whose tables are subtracted at once.
@@ -40,9 +41,18 @@ NO_ID = -(2**63)
 
 def piece_digests(text: str) -> np.ndarray:
     """Digests of the different pieces of a text's paragraphs (its lines)."""
-    digest, found = xxhash.xxh3_64_intdigest, set()
-    for words in map(bytes.split, text.encode().split(b"\n")):
-        found.update([digest(b" ".join(words[i : i + PIECE_WORDS])) >> CHECK_BITS for i in range(0, len(words), PIECE_WORDS)])
+    digest = xxhash.xxh3_64_intdigest
+    lines = [line.split() for line in text.encode().split(b"\n")]
+    words = [word for line in lines for word in line]
+    sizes = np.array([len(line) for line in lines])
+    place = np.arange(len(words)) + REACH * (1 + np.repeat(np.arange(sizes.size), sizes))
+    spaced = np.zeros(len(words) + REACH * (sizes.size + 1), np.uint64)  # zeros between lines: no end next to a line's
+    spaced[place] = own = np.fromiter(map(digest, words), np.uint64, len(words))
+    least = np.ones(len(words), bool)
+    for i in range(1, REACH + 1):
+        least &= (own < spaced[place - i]) & (own <= spaced[place + i])
+    ends = np.union1d(np.flatnonzero(least) + 1, np.cumsum(sizes)).tolist()
+    found = {digest(b" ".join(words[a:b])) >> CHECK_BITS for a, b in zip([0, *ends], ends) if a < b}
     digests = np.fromiter(found, np.uint64, len(found))
     return digests << CHECK | check_bits(digests)
 
