@@ -2,8 +2,8 @@
 
 Patterns give candidate spans.  The digest of each candidate's value is counted over
 the whole corpus: in how many repositories it stands and how many owners those have.
-A value that many owners share is an example that gets copied around; one that stays
-with a single owner looks live.  Long opaque strings match no pattern of their own
+A value that many owners share, or that one owner has in many repositories, is an example
+that gets copied around; one that stays in a few places looks live.  Long opaque strings match no pattern of their own
 and are reported only if they look live.
 
 All of it is DataFrame expressions, and no secret is written anywhere but its digest.
@@ -69,13 +69,13 @@ def candidates(docs: DataFrame, kinds: tuple[Kind, ...]) -> DataFrame:
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", F.concat(*found).alias("found"))
 
 
-def secret_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, opaque: Kind = OPAQUE, shared_by: int = 3) -> DataFrame:
+def secret_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, opaque: Kind = OPAQUE, shared_by: int = 3, copied_to: int = 10) -> DataFrame:
     """``(row, doc_id, spans)``: the secrets of every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text``, ``repository`` and ``owner``.  A span has ``start`` and
     ``end`` in code points (end exclusive), ``kind`` (its number in ``kinds``; opaque ones
     follow), ``repositories`` and ``owners`` of its value and ``live``: fewer than
-    ``shared_by`` owners have it.  Spans are in order of start, then kind.  A null owner
+    ``shared_by`` owners have it, in fewer than ``copied_to`` repositories each on average.  Spans are in order of start, then kind.  A null owner
     counts as one owner; a null or empty text has no spans.
     """
     rows = staged(candidates(docs, (*kinds, opaque)), "secret-candidates")
@@ -84,7 +84,7 @@ def secret_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, opaque: Kind
     found = found.withColumn("end", F.sum(F.col("skipped") + F.col("size")).over(upto)).where("digest is not null")
     spread = found.select("digest", "owner", "repository").distinct().groupBy("digest", "owner").agg(F.count("*").alias("n"))
     spread = spread.groupBy("digest").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
-    live = F.col("owners") < shared_by
+    live = (F.col("owners") < shared_by) & (F.col("repositories") < copied_to * F.col("owners"))
     known = found.join(spread, "digest").where((F.col("kind") < len(kinds)) | live)
     span = F.struct((F.col("end") - F.col("size")).alias("start"), "kind", "end", "repositories", "owners", live.alias("live"))
     spans = known.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
