@@ -21,8 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.corpus import slices, staged
@@ -34,7 +33,9 @@ BLOCK_ROWS = 20_000
 #: Queries whose products with a block are held at once.
 QUERIES_AT_ONCE = 256
 
-FOUND = "query_id long, near array<struct<score:double,vec_id:long>>"
+NEAR = "query_id long, near array<struct<score:double,vec_id:long>>"
+#: ``behind`` is the negative score, so that the natural order puts the best vector first.
+FOUND = "query_id long, near array<struct<behind:double,vec_id:long>>"
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -116,13 +117,13 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def nearest(query_ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: pa.Array, k: int) -> pa.RecordBatch:
-    """``(query_id, near)``: the ``k`` best ``(score, vec_id)`` of each query, ties to the smaller id, its own id left out.
+    """``(query_id, near)``: the ``k`` best vectors of each query, ties to the smaller id, its own id left out.
 
     ``vectors`` are distinct and ``ids`` their lists of ids.
     """
     counts = ids.value_lengths().to_numpy()
     flat, first = ids.flatten().to_numpy(), np.cumsum(counts) - counts
-    most, found, scores = min(k + 1, len(vectors)), [], []
+    most, found, behind = min(k + 1, len(vectors)), [], []
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         block = queries[start : start + QUERIES_AT_ONCE]
         near = np.argpartition(-(block @ vectors.T), most - 1, axis=1)[:, :most]
@@ -133,18 +134,16 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids
             order = np.lexsort((candidate, -score))
             order = order[candidate[order] != own][:k]
             found.append(candidate[order])
-            scores.append(score[order])
+            behind.append(-score[order])
     ends = np.r_[0, np.cumsum([x.size for x in found])].astype(np.int32)
-    pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(np.concatenate(found))], ["score", "vec_id"])
+    pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(behind)), pa.array(np.concatenate(found))], ["behind", "vec_id"])
     return pa.RecordBatch.from_arrays([pa.array(query_ids), pa.ListArray.from_arrays(pa.array(ends), pairs)], ["query_id", "near"])
 
 
-def merged(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best of all lists that each query has."""
-    by_score = F.transform(F.flatten(F.collect_list("near")), lambda x: F.struct((-x["score"]).alias("score"), x["vec_id"].alias("vec_id")))
-    best = F.slice(F.array_sort(F.array_distinct(by_score)), 1, k)
-    back = F.transform(best, lambda x: F.struct((-x["score"]).alias("score"), x["vec_id"].alias("vec_id")))
-    return found.groupBy("query_id").agg(back.alias("near"))
+def merged(found: DataFrame, k: int, times: int) -> DataFrame:
+    """The ``k`` best of all lists that each query has; a vector is in at most ``times`` of them."""
+    first = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k * times)
+    return found.groupBy("query_id").agg(F.slice(F.array_distinct(first), 1, k).alias("near"))
 
 
 def buckets_to_visit(points: DataFrame, queries: DataFrame, tables: Tables, k: int, recall: float, sample: int) -> int:
@@ -159,7 +158,7 @@ def buckets_to_visit(points: DataFrame, queries: DataFrame, tables: Tables, k: i
         for batch in slices(batches, BLOCK_ROWS):
             yield nearest(own, vectors, matrix(batch.column(0)), batch.column(1), k)
 
-    near = merged(points.select("vector", "ids").mapInArrow(run, FOUND), k)
+    near = merged(points.select("vector", "ids").mapInArrow(run, FOUND), k, 1)
     near = near.select("query_id", F.explode("near.vec_id").alias("vec_id"))  # k rows for each query of the sample
     known = points.select("vector", F.explode("ids").alias("vec_id")).join(F.broadcast(near), "vec_id").collect()
     if not known:
@@ -264,7 +263,7 @@ def nearest_vectors(
     rows = usable_vectors(table)
     common = rows.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
     if common is None:
-        return table.sparkSession.createDataFrame([], FOUND)
+        return table.sparkSession.createDataFrame([], NEAR)
     rows = rows.where(F.size("vector") == common["dims"])
     points, queries = staged(distinct_vectors(rows, k), "vectors"), rows.where(is_query)
     rotations = 1
@@ -272,7 +271,7 @@ def nearest_vectors(
         rotations += 1
     tables = Tables(common["dims"], count, rotations)
     if queries.isEmpty():
-        return table.sparkSession.createDataFrame([], FOUND)
+        return table.sparkSession.createDataFrame([], NEAR)
 
     sizes = bucket_sizes(points, tables)
     needed = buckets_to_visit(points, queries, tables, k, recall, sample)
@@ -294,7 +293,8 @@ def nearest_vectors(
     asking = asked.join(grid, "code").select(
         "code", part("query_id", "down", "across", F.lit(1).cast("long")).alias("part"), "query_id", "vector", F.lit(None).cast("array<long>").alias("ids")
     )
-    return merged(search_blocks(vectors.unionByName(asking), k), k)
+    best = F.transform("near", lambda x: F.struct((-x["behind"]).alias("score"), x["vec_id"].alias("vec_id")))
+    return merged(search_blocks(vectors.unionByName(asking), k), k, count).select("query_id", best.alias("near"))
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
