@@ -2,8 +2,9 @@
 
 A short line fails if it doesn't end like a sentence or if it is boilerplate.  A long
 one, which may be a whole text, passes if it is mostly running words.  Navigation (a row
-of short links between separators) fails at any length.  Failing lines are removed.  A document is rejected if that takes too much of its text, if it has
-too few words, or if too many of its words stand in windows that it repeats.
+of short links between separators) fails at any length.  Failing lines are removed.  A
+document is rejected if that takes too much of its text, if it has too few words, or if
+too many of its words stand in windows that it repeats.
 """
 
 from __future__ import annotations
@@ -182,5 +183,6 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality counts and verdict of every document."""
-    return assess_documents(read_documents(spark, tables_dir).select("doc_id", "text"), with_text=False)
+    """Quality counts and verdict of every document; only words between white space count towards the fewest allowed."""
+    judged = assess_documents(read_documents(spark, tables_dir).select("doc_id", "text"), with_text=False)
+    return judged.withColumn("kept", F.col("kept") & ~F.col("base_failed"))
