@@ -8,10 +8,13 @@ share it need to be compared:
 
 1. Stretches are sorted by that hash.  One whose hash is alone repeats nothing.  Of equal
    stretches the first two go on; any further copy is removed whole, like the second.
-2. What is left, stretches that repeat or overlap others, is cut from the texts.  Shards
-   of them get a suffix array (Larsson-Sadakane refinement) and common prefixes
-   (Kasai's recurrence).  Suffixes with ``LENGTH`` bytes in common form a class, whose
-   earliest member stays.
+   Most further copies are found before they are shuffled, so a common passage doesn't
+   meet in one task.
+2. What is left, stretches that repeat or overlap others, is cut from the texts.  A
+   stretch that wherever it goes on follows the same one is joined to it, so that the bytes
+   they share are sent once.  Shards of these pieces get a suffix array (Larsson-Sadakane
+   refinement) and common prefixes (Kasai's recurrence).  Suffixes with ``LENGTH`` bytes in
+   common form a class, whose earliest member stays.
 3. A hash that fills more than a shard is merged across its shards: each looks up its
    strings in the sorted digests of those before it by binary search.
 """
@@ -20,10 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.llm.corpus import read_documents, slices, staged, utf8_texts
@@ -35,6 +39,8 @@ INSIDE = LENGTH - SHORT + 1
 STRETCH = 60_000
 #: Rows that are classified, and bytes that get one suffix array, at once.
 ROWS_AT_ONCE, SHARD_BYTES = 200_000, 2_000_000
+#: One in so many keys always begins a piece, which keeps pieces of long copies short.
+PIECE_KEYS = 256
 #: Stands for a null document id, which sorts below all others.
 NO_ID = -(2**63)
 BASE = 0x9E3779B97F4A7C15
@@ -104,19 +110,33 @@ def place(variants: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return variants << 48 | starts << 16 | sizes
 
 
+def further_copies(key: np.ndarray, digest: np.ndarray, doc_id: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether two earlier stretches have the same key and digest; rows that repeat a document count once."""
+    order = np.lexsort((places, doc_id, digest, key))
+    at = np.stack([key[order].view(np.int64), digest[order].view(np.int64), doc_id[order], places[order]])
+    new = np.r_[True, (at[:2, 1:] != at[:2, :-1]).any(axis=0)][: key.size]
+    other = np.cumsum(np.r_[True, (at[:, 1:] != at[:, :-1]).any(axis=0)][: key.size])
+    further = np.zeros(key.size, bool)
+    further[order] = other - np.maximum.accumulate(np.where(new, other, 0)) >= 2
+    return further
+
+
 def all_stretches(docs: DataFrame) -> DataFrame:
-    """``(key, digest, doc_id, place)`` of every stretch of ``docs`` ``(doc_id, variant, text)``."""
+    """``(key, digest, doc_id, place, further)`` of every stretch of ``docs`` ``(doc_id, variant, text)``.
+
+    ``further`` marks stretches that two earlier ones of the same batch equal.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 128):
+        for batch in slices(batches):
             found = [stretches(text) for text in utf8_texts(batch.column(2))]
             row = np.repeat(np.arange(batch.num_rows), [x[0].size for x in found])
             key, digest, start, size = (np.concatenate(x) for x in zip(*found))
-            places = place(batch.column(1).to_numpy()[row], start, size)
-            columns = [key.view(np.int64), digest.view(np.int64), batch.column(0).to_numpy()[row], places]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "doc_id", "place"])
+            doc_id, places = batch.column(0).to_numpy()[row], place(batch.column(1).to_numpy()[row], start, size)
+            columns = [key.view(np.int64), digest.view(np.int64), doc_id, places, further_copies(key, digest, doc_id, places)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "doc_id", "place", "further"])
 
-    return docs.mapInArrow(run, "key long, digest long, doc_id long, place long")
+    return docs.mapInArrow(run, "key long, digest long, doc_id long, place long, further boolean")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], weight: int | None, most: int) -> Iterator[tuple[pa.Table, bool]]:
@@ -155,9 +175,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], weight: int | None, most: in
 def classify(stretched: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """``(doc_id, place, key)`` of stretches that repeat others: ``key`` is null for third and later copies."""
 
+    names = ["doc_id", "place", "key"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (batch for batch in batches if batch.num_rows)
+        first = next(batches, None)
+        while first is not None and first.column(4)[0].as_py():  # further copies come first
+            copies = first.filter(first.column(4))
+            yield pa.RecordBatch.from_arrays([copies.column(2), copies.column(3), pa.nulls(copies.num_rows, pa.int64())], names)
+            first = first.slice(copies.num_rows) if copies.num_rows < first.num_rows else next(batches, None)
         seen = np.zeros(0, np.int64)
-        for table, goes_on in whole_groups(batches, None, at_once):
+        others = chain([first] if first is not None else [], batches)
+        for table, goes_on in whole_groups((x.drop_columns(["further"]) for x in others), None, at_once):
             key, digest, doc_id, places = (column.to_numpy() for column in table.columns)
             order = np.lexsort((digest, key))
             new_key = np.r_[True, key[order][1:] != key[order][:-1]]
@@ -175,10 +204,11 @@ def classify(stretched: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
             chosen = ~new | compared
             keys = pa.array(key[order][chosen], mask=~compared[chosen])
             rows = order[chosen]
-            yield pa.RecordBatch.from_arrays([pa.array(doc_id[rows]), pa.array(places[rows]), keys], ["doc_id", "place", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id[rows]), pa.array(places[rows]), keys], names)
 
     parts = int(stretched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = stretched.repartition(parts, "key").sortWithinPartitions("key", "doc_id", "place")
+    dealt = stretched.repartition(parts, F.when(F.col("further"), F.xxhash64("doc_id", "place")).otherwise(F.col("key")))
+    dealt = dealt.sortWithinPartitions(F.desc("further"), "key", "doc_id", "place")
     return dealt.mapInArrow(run, "doc_id long, place long, key long")
 
 
@@ -262,13 +292,14 @@ def repeated_in_shard(texts: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray
 
 
 def repeated_ranges(pieces: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``(doc_id, variant, start, end)``: repeated bytes in stretches ``(key, doc_id, place, piece)``."""
+    """``(doc_id, variant, start, end)``: repeated bytes in pieces ``(key, doc_id, place, piece)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for table, goes_on in whole_groups(batches, 3, shard_bytes):
             key, doc_id, places = (column.to_numpy() for column in table.columns[:3])
-            texts, sizes = table.column(3).to_pylist(), places & 0xFFFF
+            texts = table.column(3).to_pylist()
+            sizes = np.array([len(text) for text in texts]) - (LENGTH - 1)
             repeats, valid = repeated_in_shard(texts, sizes)
             if goes_on or key[0] == key[-1]:
                 mine = np.repeat(key == key[0], sizes)
@@ -291,19 +322,42 @@ def repeated_ranges(pieces: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
     return dealt.mapInArrow(run, "doc_id long, variant long, start long, end long")
 
 
+def first_string(place: Column) -> Column:
+    return F.shiftrightunsigned(place, 16).bitwiseAND(0xFFFFFFFF)
+
+
+def stretches_to_cut(compared: DataFrame) -> DataFrame:
+    """``(doc_id, variant, asked)``: each text's compared stretches ``(doc_id, variant, place, key)`` in order.
+
+    ``joined`` marks stretches that can be sent with the one before: everywhere their key
+    stands, the same key goes directly before it.  So all stretches of one key are still sent
+    under the same key, that of the first stretch of their piece.
+    """
+    in_text = Window.partitionBy("doc_id", "variant").orderBy("place")
+    end = first_string(F.col("place")) + F.col("place").bitwiseAND(0xFFFF)
+    follows = F.lag(end).over(in_text) == first_string(F.col("place"))
+    compared = compared.withColumn("before", F.when(follows, F.lag("key").over(in_text)))
+    always = (F.min("before") == F.max("before")) & (F.count("before") == F.count(F.lit(1)))
+    keys = compared.groupBy("key").agg(always.alias("joined")).where(F.col("joined") & (F.pmod("key", F.lit(PIECE_KEYS)) != 0))
+    marked = compared.join(keys, "key", "left").select("doc_id", "variant", F.struct("place", "key", "joined").alias("x"))
+    return marked.groupBy("doc_id", "variant").agg(F.sort_array(F.collect_list("x")).alias("asked"))
+
+
 def cut_pieces(asked: DataFrame) -> DataFrame:
     """``(key, doc_id, place, piece)`` for the stretches ``asked`` of each text ``(doc_id, text, asked)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 128):
-            rows: list[tuple[int, int, int, bytes]] = []
-            for doc_id, text, wanted in zip(batch.column(0).to_pylist(), utf8_texts(batch.column(1)), batch.column(2).to_pylist()):
-                for x in wanted:
-                    start = x["place"] >> 16 & 0xFFFFFFFF
-                    rows.append((x["key"], doc_id, x["place"], text[start : start + (x["place"] & 0xFFFF) + LENGTH - 1]))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["key", "doc_id", "place", "piece"])
+            lists = batch.column(2)
+            places, keys, joined = (lists.flatten().field(i) for i in range(3))
+            row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+            places, starts = places.to_numpy(), np.flatnonzero(~joined.fill_null(False).to_numpy(zero_copy_only=False))
+            first = places >> 16 & 0xFFFFFFFF
+            ends = (first + (places & 0xFFFF) + LENGTH - 1)[np.r_[starts[1:], row.size] - 1]
+            texts = list(utf8_texts(batch.column(1)))
+            pieces = [texts[i][a:b] for i, a, b in zip(row[starts].tolist(), first[starts].tolist(), ends.tolist())]
+            columns = [keys.take(pa.array(starts)), batch.column(0).take(pa.array(row[starts])), pa.array(places[starts]), pa.array(pieces, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "place", "piece"])
 
     return asked.mapInArrow(run, "key long, doc_id long, place long, piece binary")
 
@@ -318,11 +372,10 @@ def remove_repeated(docs: DataFrame, at_once: int = ROWS_AT_ONCE, shard_bytes: i
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), variant().alias("variant"), "text")
     marks = staged(classify(all_stretches(rows), at_once), "repeated-stretches")
     own = ["doc_id", F.shiftrightunsigned("place", 48).alias("variant")]
-    asked = marks.where("key is not null").select(*own, F.struct("key", "place").alias("x"))
-    asked = asked.groupBy("doc_id", "variant").agg(F.collect_list("x").alias("asked"))
+    asked = stretches_to_cut(marks.where("key is not null").select(*own, "place", "key"))
     pieces = cut_pieces(rows.join(asked, ["doc_id", "variant"]).select("doc_id", "text", "asked"))
     partly = repeated_ranges(pieces, shard_bytes)
-    start = F.shiftrightunsigned("place", 16).bitwiseAND(0xFFFFFFFF)
+    start = first_string(F.col("place"))
     end = start + F.col("place").bitwiseAND(0xFFFF) + LENGTH - 1
     wholly = marks.where("key is null").select(*own, start.alias("start"), end.alias("end"))
     ranges = wholly.unionByName(partly).groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
