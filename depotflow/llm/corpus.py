@@ -65,9 +65,3 @@ def utf8_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets.astype(np.int64)
     data = np.zeros(0, np.uint8) if data is None else np.frombuffer(data, np.uint8)
     return offsets - offsets[0], data[offsets[0] : offsets[-1]]
-
-
-def replace_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with another text, and ``n_chars`` (if there is one) counted again."""
-    docs = docs.withColumn("text", text)
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs

@@ -20,15 +20,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from depotflow.llm.corpus import read_documents, replace_text, slices, staged, text_key, utf8_texts
+from depotflow.llm.corpus import read_documents, slices, staged, text_key, utf8_texts
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Repeated digests in one shard, about; an index of this size takes 3 MB.
 SHARD_DIGESTS = 100_000
-#: Each shard's probes are dealt out by document to so many tasks, so that a
-#: line found in a large part of the documents doesn't meet in one.
-SPREAD = 16
+#: Probes of a shard that go to one task, about.  A shard with more, such as that of a line
+#: found in a large part of the documents, is copied to several, and documents dealt out.
+PART_PROBES = 500_000
 
 
 def line_key(line: bytes) -> bytes:
@@ -130,7 +131,7 @@ class Shard:
 NO_ID = -(2**63)
 
 
-def lines_to_drop(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+def lines_to_drop(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, part_probes: int = PART_PROBES) -> DataFrame:
     """``(doc_id, text_key, places)``: line numbers (from 0) that each document loses."""
     lines = staged(line_digests(docs, min_chars), "lines").withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     repeated = lines.groupBy("high", "low").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
@@ -146,14 +147,15 @@ def lines_to_drop(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Da
         return F.pmod(F.col(high), F.lit(shards)).alias("shard")
 
     built = repeated.select("*", shard()).groupBy("shard").applyInPandas(build, "shard long, packed binary")
-    built = built.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    # one row for each shard
+    parts = F.broadcast(lines.groupBy(shard()).agg(F.ceil(F.count(F.lit(1)) / part_probes).cast("int").alias("parts")))
+    built = built.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     nothing = {"doc_id": "long", "text_key": "long", "high": "long", "low": "long", "places": "array<int>"}
     built = built.select("shard", "part", "packed", *(F.lit(None).cast(t).alias(n) for n, t in nothing.items()))
-    probes = lines.select(
-        shard(), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("part"), F.lit(None).cast("binary").alias("packed"), *nothing
-    )
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = built.unionByName(probes).repartition(parts, "shard", "part")
+    part = F.pmod(F.xxhash64("doc_id", "text_key"), F.col("parts")).cast("int").alias("part")
+    probes = lines.withColumn("shard", shard()).join(parts, "shard").select("shard", part, F.lit(None).cast("binary").alias("packed"), *nothing)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = built.unionByName(probes).repartition(tasks, "shard", "part")
     met = met.sortWithinPartitions("shard", "part", F.col("packed").isNull())
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,24 +179,44 @@ def lines_to_drop(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Da
     return lost.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
+@F.pandas_udf(StringType())
+def without_lines(texts: pd.Series, lost: pd.Series) -> pd.Series:
+    """Each text without the lines of the given numbers; null where there are none."""
+
+    def left(text: str | None, places: np.ndarray | None) -> str | None:
+        if places is None:
+            return None
+        gone = set(places.tolist())
+        return "\n".join(line for place, line in enumerate((text or "").split("\n")) if place not in gone)
+
+    return pd.Series([left(text, places) for text, places in zip(texts, lost)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents hold, plus ``n_lines`` and ``n_dropped``.
 
     Lines count if their key has ``min_chars`` code points or more.  The document
     with the largest id keeps its copies (rows that repeat that id all do); a null
     id is smaller than any other.  The remaining lines are joined by ``\\n``.  A null
-    text is one empty line and stays null.  If ``docs`` has columns named like the
-    new ones, the new ones take their place.
+    text is one empty line and stays null.  ``n_chars`` is counted again if there is
+    one.  If ``docs`` has columns named like the new ones, the new ones take their
+    place; other columns are untouched, whatever their names.
     """
-    lost = lines_to_drop(docs, min_chars, min_docs)
-    lost = lost.select(F.col("doc_id").alias("_lost_id"), F.col("text_key").alias("_lost_key"), F.col("places").alias("_lost"))
-    own = docs.withColumns({"_own_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_own_key": text_key()})
-    both = own.join(lost, (F.col("_own_id") == F.col("_lost_id")) & (F.col("_own_key") == F.col("_lost_key")), "left")
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.filter(lines, lambda line, place: ~F.array_contains("_lost", place))
-    counted = both.withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": F.when(F.col("_lost").isNull(), F.lit(0)).otherwise(F.size(F.array_distinct("_lost"))).cast("long")})
-    cleaned = replace_text(counted, F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    return cleaned.drop("_own_id", "_own_key", "_lost_id", "_lost_key", "_lost")
+    lost = lines_to_drop(docs, min_chars, min_docs).withColumnRenamed("places", "lost")
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), text_key().alias("text_key"))
+    met = rows.join(lost, ["doc_id", "text_key"], "left").withColumn("lost", F.array_distinct("lost"))
+    shortened = without_lines(F.when(F.col("lost").isNotNull(), F.col("row.text")), F.col("lost"))
+    met = met.select("row", "lost", F.coalesce(shortened, F.col("row.text")).alias("text"))
+    text = F.coalesce("row.text", F.lit(""))
+    new = {
+        "text": F.col("text"),
+        "n_chars": F.length("text").cast("long"),
+        "n_lines": (F.length(text) - F.length(F.translate(text, "\n", "")) + 1).cast("long"),
+        "n_dropped": F.coalesce(F.size("lost"), F.lit(0)).cast("long"),
+    }
+    added = ["n_lines", "n_dropped"]
+    own = {name: new.get(name, F.col("row").getField(name)) for name in docs.columns if name not in added}
+    return met.select(*(value.alias(name) for name, value in own.items()), *(new[name].alias(name) for name in added))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

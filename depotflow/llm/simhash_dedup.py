@@ -207,11 +207,11 @@ def keep_one_per_group(docs: DataFrame, max_bits: int = 3, shingle_words: int =
     """
     groups = near_duplicates(docs, max_bits, shingle_words)
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
-    first = first.select(F.col("row.doc_id").alias("_kept_id"), F.col("row.text_key").alias("_kept_key"))
-    keyed = docs.withColumn("_kept_key_own", text_key())
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_kept_key_own") == F.col("_kept_key"))
-    kept = keyed.join(first, same, "left_semi")
-    return kept.dropDuplicates(["doc_id", "_kept_key_own"]).drop("_kept_key_own")
+    first = first.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_key").alias("kept_key"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_key().alias("key"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
+    kept = rows.join(first, same, "left_semi").dropDuplicates(["id", "key"])
+    return kept.select(*(F.col("row").getField(name).alias(name) for name in docs.columns))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
