@@ -38,9 +38,11 @@ INSIDE = LENGTH - SHORT + 1
 #: A stretch has no more strings than this, so that its place and size fit one number.
 STRETCH = 60_000
 #: Rows that are classified, and bytes that get one suffix array, at once.
-ROWS_AT_ONCE, SHARD_BYTES = 200_000, 2_000_000
+ROWS_AT_ONCE, SHARD_BYTES = 200_000, 500_000
 #: One in so many keys always begins a piece, which keeps pieces of long copies short.
 PIECE_KEYS = 256
+#: Stands for the key of a stretch that two earlier ones equal; no smallest hash is that large.
+FURTHER = -(2**63)
 #: Stands for a null document id, which sorts below all others.
 NO_ID = -(2**63)
 BASE = 0x9E3779B97F4A7C15
@@ -110,33 +112,38 @@ def place(variants: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return variants << 48 | starts << 16 | sizes
 
 
-def further_copies(key: np.ndarray, digest: np.ndarray, doc_id: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether two earlier stretches have the same key and digest; rows that repeat a document count once."""
-    order = np.lexsort((places, doc_id, digest, key))
-    at = np.stack([key[order].view(np.int64), digest[order].view(np.int64), doc_id[order], places[order]])
-    new = np.r_[True, (at[:2, 1:] != at[:2, :-1]).any(axis=0)][: key.size]
-    other = np.cumsum(np.r_[True, (at[:, 1:] != at[:, :-1]).any(axis=0)][: key.size])
-    further = np.zeros(key.size, bool)
+def further_copies(digest: np.ndarray, doc_id: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether two earlier stretches have the same digest; rows that repeat a document count once.
+
+    Stretches are in order of document and place.
+    """
+    order = np.argsort(digest, kind="stable")
+    digest, doc_id, places = digest[order], doc_id[order], places[order]
+    new = np.r_[True, digest[1:] != digest[:-1]][: order.size]
+    other = np.cumsum(new | np.r_[True, (doc_id[1:] != doc_id[:-1]) | (places[1:] != places[:-1])][: order.size])
+    further = np.zeros(order.size, bool)
     further[order] = other - np.maximum.accumulate(np.where(new, other, 0)) >= 2
     return further
 
 
 def all_stretches(docs: DataFrame) -> DataFrame:
-    """``(key, digest, doc_id, place, further)`` of every stretch of ``docs`` ``(doc_id, variant, text)``.
+    """``(key, digest, doc_id, place)`` of every stretch of ``docs`` ``(doc_id, variant, text)``.
 
-    ``further`` marks stretches that two earlier ones of the same batch equal.
+    The key is ``FURTHER`` where two earlier stretches of the same batch are equal.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            batch = batch.take(pa.array(np.lexsort((batch.column(1).to_numpy(), batch.column(0).to_numpy()))))
             found = [stretches(text) for text in utf8_texts(batch.column(2))]
             row = np.repeat(np.arange(batch.num_rows), [x[0].size for x in found])
             key, digest, start, size = (np.concatenate(x) for x in zip(*found))
             doc_id, places = batch.column(0).to_numpy()[row], place(batch.column(1).to_numpy()[row], start, size)
-            columns = [key.view(np.int64), digest.view(np.int64), doc_id, places, further_copies(key, digest, doc_id, places)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "doc_id", "place", "further"])
+            key = np.where(further_copies(digest, doc_id, places), FURTHER, key.view(np.int64))
+            columns = [key, digest.view(np.int64), doc_id, places]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "doc_id", "place"])
 
-    return docs.mapInArrow(run, "key long, digest long, doc_id long, place long, further boolean")
+    return docs.mapInArrow(run, "key long, digest long, doc_id long, place long")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], weight: int | None, most: int) -> Iterator[tuple[pa.Table, bool]]:
@@ -178,15 +185,14 @@ def classify(stretched: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
     names = ["doc_id", "place", "key"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
         batches = (batch for batch in batches if batch.num_rows)
         first = next(batches, None)
-        while first is not None and first.column(4)[0].as_py():  # further copies come first
-            copies = first.filter(first.column(4))
-            yield pa.RecordBatch.from_arrays([copies.column(2), copies.column(3), pa.nulls(copies.num_rows, pa.int64())], names)
-            first = first.slice(copies.num_rows) if copies.num_rows < first.num_rows else next(batches, None)
-        seen = np.zeros(0, np.int64)
-        others = chain([first] if first is not None else [], batches)
-        for table, goes_on in whole_groups((x.drop_columns(["further"]) for x in others), None, at_once):
+        while first is not None and first.column(0)[0].as_py() == FURTHER:  # they come first
+            copies = int(np.searchsorted(first.column(0).to_numpy(), FURTHER, "right"))
+            yield pa.RecordBatch.from_arrays([first.column(2)[:copies], first.column(3)[:copies], pa.nulls(copies, pa.int64())], names)
+            first = first.slice(copies) if copies < first.num_rows else next(batches, None)
+        for table, goes_on in whole_groups(chain([first] if first else [], batches), None, at_once):
             key, digest, doc_id, places = (column.to_numpy() for column in table.columns)
             order = np.lexsort((digest, key))
             new_key = np.r_[True, key[order][1:] != key[order][:-1]]
@@ -207,8 +213,8 @@ def classify(stretched: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(doc_id[rows]), pa.array(places[rows]), keys], names)
 
     parts = int(stretched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = stretched.repartition(parts, F.when(F.col("further"), F.xxhash64("doc_id", "place")).otherwise(F.col("key")))
-    dealt = dealt.sortWithinPartitions(F.desc("further"), "key", "doc_id", "place")
+    dealt = stretched.repartition(parts, F.when(F.col("key") == FURTHER, F.xxhash64("doc_id", "place")).otherwise(F.col("key")))
+    dealt = dealt.sortWithinPartitions("key", "doc_id", "place")
     return dealt.mapInArrow(run, "doc_id long, place long, key long")
 
 
@@ -216,7 +222,8 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of a byte array in order, and the place of each suffix in that order.
 
     Suffixes are sorted by their first eight bytes; then groups that are still equal
-    are sorted by the rank of what follows, which doubles the sorted depth each time.
+    are sorted by the ranks of what follows, which multiplies the sorted depth each time:
+    by two, or by as many ranks as fit one number.
     """
     size = text.size
     padded = np.r_[text, np.zeros(8, np.uint8)].astype(np.uint64)
@@ -226,21 +233,22 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(head, kind="stable")
     same = head[order][1:] == head[order][:-1]
     rank = np.empty(size, np.int64)
-    heads = np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(size), 0))
-    rank[order] = heads
+    rank[order] = np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(size), 0))
     depth, open_places = 8, np.flatnonzero(np.r_[False, same] | np.r_[same, False])
+    bits = size.bit_length()
+    ranks = 63 // max(bits, 1)
     while open_places.size:
         suffixes = order[open_places]
-        follows = suffixes + depth
-        after = np.where(follows < size, rank[np.minimum(follows, size - 1)] + 1, 0)
-        both = rank[suffixes] << 32 | after
+        both = rank[suffixes]
+        for follows in (suffixes + i * depth for i in range(1, ranks)):
+            both = both << bits | np.where(follows < size, rank[np.minimum(follows, size - 1)] + 1, 0)
         by = np.argsort(both)
         suffixes, both = suffixes[by], both[by]
         order[open_places] = suffixes
         new = np.r_[True, both[1:] != both[:-1]]
         rank[suffixes] = open_places[np.maximum.accumulate(np.where(new, np.arange(new.size), 0))]
         open_places = open_places[~(new & np.r_[new[1:], True])]
-        depth *= 2
+        depth *= ranks
     return order, rank
 
 
@@ -296,7 +304,7 @@ def repeated_ranges(pieces: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
-        for table, goes_on in whole_groups(batches, 3, shard_bytes):
+        for table, goes_on in whole_groups(slices(batches), 3, shard_bytes):
             key, doc_id, places = (column.to_numpy() for column in table.columns[:3])
             texts = table.column(3).to_pylist()
             sizes = np.array([len(text) for text in texts]) - (LENGTH - 1)
