@@ -15,6 +15,7 @@ from depotflow.operators.eligibility import pending_receipts
 from depotflow.operators.name_match import nearest_products
 from depotflow.operators.stock_order import fits, place_in_order
 from depotflow.plans import assign, backtest, model, nights
+from depotflow.sources.committed import committed_folders
 from depotflow.sources.receipts_store import ReceiptVersions
 from depotflow.sources.tables import table_path
 
@@ -158,6 +159,18 @@ def test_each_night_starts_from_the_last(spark, shop, scratch):
     assert sum(n for (stage, _), n in counts[1].items() if stage == "assign") == left + 1
 
 
+def test_changes_are_compacted(spark, shop, scratch):
+    plain, compacted = ReceiptVersions(f"{scratch}/a"), ReceiptVersions(f"{scratch}/b", compact_after=2)
+    for versions in (plain, compacted):
+        for placed in ([(1, 5)], [(1, 7), (2, 8), (12, 8), (77, 5)], [], [(3, 7)], [(4, 5)]):
+            rows = spark.createDataFrame(placed, "receipt_id bigint, warehouse_id bigint")
+            versions.commit(spark, versions.new_folder(), rows.join(versions.current(spark, shop.receipts).where("warehouse_id is null").select("receipt_id"), "receipt_id"), shop.receipts)
+    found = [{r.receipt_id: r.warehouse_id for r in versions.current(spark, shop.receipts).collect()} for versions in (plain, compacted)]
+    assert found[0] == found[1] and len(found[0]) == 12
+    assert [found[0][i] for i in (1, 2, 3, 4, 5, 12)] == [5, 8, 7, 5, None, 5]
+    assert len(committed_folders(spark, f"{scratch}/b/full/*")) == 2
+
+
 def test_backtest_counts(spark, shop):
     early, late = date(2024, 1, 1), date(2025, 6, 1)
     history = table(spark, "receipts", [(1, 1, 1, early, 5), (2, 1, 1, early, 8), (3, 1, 1, early, 8)])
