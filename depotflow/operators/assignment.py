@@ -31,7 +31,7 @@ from depotflow.operators.eligibility import (
     eligible_product_warehouses,
     pending_receipts,
 )
-from depotflow.operators.features import NUMERIC_FEATURES, PAIR, with_pair_numbers
+from depotflow.operators.features import NUMERIC_FEATURES, PAIR, fill_feature_defaults, with_pair_numbers
 from depotflow.sources.tables import Tables
 
 ASSIGNED = "ASSIGNED"
@@ -89,21 +89,11 @@ def candidate_pair_features(products_with_category: DataFrame, tables: Tables) -
 
 def pair_features(pairs: DataFrame, products: DataFrame, tables: Tables) -> DataFrame:
     """Features of ``(product_id, warehouse_id)`` pairs, with the category that ``products`` gives each product."""
-    rows = with_pair_numbers(pairs, tables)
-    return (
-        rows.join(products.select("product_id", "category"), "product_id")
-        .join(tables.warehouses.select("warehouse_id", "categories"), "warehouse_id")
-        .select(
-            "product_id",
-            "warehouse_id",
-            "category",
-            "categories",
-            F.coalesce("max_units", F.lit(0).cast("bigint")).alias("max_units"),
-            F.coalesce("min_units", F.lit(0).cast("bigint")).alias("min_units"),
-            "stock",
-            F.col("sold").alias("units_sold"),
-        )
+    rows = with_pair_numbers(pairs, tables).withColumnRenamed("sold", "units_sold")
+    rows = rows.join(products.select("product_id", "category"), "product_id").join(
+        tables.warehouses.select("warehouse_id", "categories"), "warehouse_id"
     )
+    return fill_feature_defaults(rows).select(*PAIR, "category", "categories", *NUMERIC_FEATURES)
 
 
 def with_capacity_verdict(

@@ -6,7 +6,9 @@ A fitted model is a *bundle* of three parts saved in one folder:
 * ``forest/`` -- the ``RandomForestClassificationModel``;
 * ``labels/`` -- the label table ``(warehouse_id, label)`` as Parquet.
 
-Loading fails if any part is missing.  Scoring adds the probability of every
+Loading fails if any part is missing.  A models folder holds one bundle per version, and
+``published/<version>`` beside them, written last, names those that jobs may load: "never
+published" and "a part is gone" stay apart.  Scoring adds the probability of every
 class and the probability of the candidate's *own* warehouse class -- 0.0
 when the model never saw that warehouse.  Only the label table (one row per
 class) is read to the driver; it becomes a literal map in the plan, so no
@@ -129,7 +131,7 @@ class ModelBundle:
 
 
 def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> str:
-    """Write the three parts below ``path``; the label table comes last and marks the bundle as complete."""
+    """Write the three parts below ``path``."""
     bundle.prep.write().overwrite().save(f"{path}/prep")
     bundle.forest.write().overwrite().save(f"{path}/forest")
     spark.createDataFrame(bundle.labels, LABEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
@@ -138,10 +140,16 @@ def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> str:
     return path
 
 
+def publish_bundle(spark: SparkSession, models_dir: str, version: str) -> str:
+    """Make the saved bundle ``version`` the one that jobs load; returns its path."""
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(f"{models_dir}/published/{version}")
+    return f"{models_dir}/{version}"
+
+
 def published_bundle_dir(spark: SparkSession, models_dir: str) -> str | None:
-    """The newest complete bundle among the versions in ``models_dir``."""
-    complete = committed_folders(spark, f"{models_dir}/v*/labels")
-    return complete[-1].removesuffix("/labels") if complete else None
+    """The newest published version in ``models_dir``, whether or not all its parts are still there."""
+    published = committed_folders(spark, f"{models_dir}/published/v*")
+    return f"{models_dir}/{published[-1].rpartition('/')[2]}" if published else None
 
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:

@@ -32,6 +32,7 @@ from depotflow.operators.forest import (
     ModelBundle,
     fit_forest,
     load_bundle,
+    publish_bundle,
     published_bundle_dir,
     save_bundle,
 )
@@ -59,8 +60,9 @@ from depotflow.sources.committed import table_state
 from depotflow.sources.tables import OPERATIONAL_TABLES, Tables, load_tables, table_path
 
 
-#: Parts that training rows are dealt out in.  Bootstrap samples depend on it, so it isn't taken from the cluster.
-FIT_PARTITIONS = 32
+#: Training rows in one part, about.  Bootstrap samples depend on the number of parts, so it
+#: follows from the rows and not from the cluster.
+FIT_ROWS = 8_000
 
 
 @dataclass
@@ -73,6 +75,10 @@ class TrainedModel:
     quotas: list[ClassQuota]
     split_dir: str
     predictions_dir: str
+    #: Share of held-out rows whose warehouse is predicted; also written to ``report/accuracy`` beside the model.
+    accuracy: float
+    #: The slots with the largest importance; also in ``report/top_features``.
+    top_features: list[tuple[str, float]]
 
 
 _RUNS: dict[tuple, TrainedModel] = {}
@@ -131,12 +137,14 @@ def fit_classifier(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
 ) -> ModelBundle:
     """A forest over all ``rows``, prepared by ``prep``, one class per warehouse in ``weights``.
 
-    The same rows, seed and ``partitions`` give the same trees on any cluster.
+    The same rows, seed and ``partitions`` (by default as many as ``rows`` need) give the
+    same trees on any cluster.
     """
+    partitions = partitions or 1 + rows.count() // FIT_ROWS
     bundle = ModelBundle(prep, None, [(warehouse, label) for label, warehouse in enumerate(sorted(weights))])
     prepared = (
         _with_label(prep.transform(rows), bundle, len(weights))
@@ -159,7 +167,7 @@ def train(
     test_fraction: tuple[int, int] = DEFAULT_TEST_FRACTION,
     fit_on: str = "all",
 ) -> TrainedModel:
-    """Run the train job on written training ``rows``; save the bundle to ``bundle_dir``.
+    """Run the train job on written training ``rows``; save the bundle and its report to ``bundle_dir``.
 
     ``test_fraction`` (numerator, denominator) of the rows is held out.  Ranges and
     levels of the features come from all rows, or with ``fit_on="train"`` only from
@@ -182,7 +190,25 @@ def train(
     bundle.predict(test_side).select(
         *PAIR, F.col("warehouse_id").alias("actual"), "predicted"
     ).write.parquet(predictions_dir)
-    return TrainedModel(bundle_dir, bundle, state, quotas, split_dir, predictions_dir)
+    predictions = spark.read.parquet(predictions_dir)
+    tables = {
+        "accuracy": metrics.accuracy(predictions),
+        "classes": metrics.classification_report(predictions),
+        "top_features": feature_importances(spark, bundle),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.mode("overwrite").parquet(f"{bundle_dir}/report/{name}")
+    accuracy = spark.read.parquet(f"{bundle_dir}/report/accuracy").first()["accuracy"]
+    top = [tuple(row) for row in spark.read.parquet(f"{bundle_dir}/report/top_features").collect()]
+    return TrainedModel(bundle_dir, bundle, state, quotas, split_dir, predictions_dir, accuracy, top)
+
+
+def feature_importances(spark: SparkSession, bundle: ModelBundle, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` feature slots with the largest forest importance."""
+    importances = bundle.forest.featureImportances.toArray().tolist()
+    schema = StructType([StructField("slot", StringType()), StructField("importance", DoubleType())])
+    table = spark.createDataFrame(list(zip(bundle.slot_names, importances)), schema)
+    return table.orderBy(F.desc("importance"), "slot").limit(top_n)
 
 
 def trained(spark: SparkSession, tables_dir: str) -> TrainedModel:
@@ -190,7 +216,9 @@ def trained(spark: SparkSession, tables_dir: str) -> TrainedModel:
     key = _session_key(spark, tables_dir)
     if key not in _RUNS:
         rows = training_rows(spark, tables_dir)
-        _RUNS[key] = train(spark, rows, f"{models_dir(spark, tables_dir)}/{new_version_name()}")
+        version = new_version_name()
+        _RUNS[key] = train(spark, rows, f"{models_dir(spark, tables_dir)}/{version}")
+        publish_bundle(spark, models_dir(spark, tables_dir), version)
     return _RUNS[key]
 
 
@@ -232,18 +260,15 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
     """The ``top_n`` feature slots with the largest forest importance."""
-    bundle = trained(spark, tables_dir).bundle
-    importances = bundle.forest.featureImportances.toArray().tolist()
-    schema = StructType([StructField("slot", StringType()), StructField("importance", DoubleType())])
-    table = spark.createDataFrame(list(zip(bundle.slot_names, importances)), schema)
-    return table.orderBy(F.desc("importance"), "slot").limit(top_n)
+    return feature_importances(spark, trained(spark, tables_dir).bundle, top_n)
 
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the trained bundle as the newest version and return its label table."""
     run = trained(spark, tables_dir)
-    version = save_bundle(spark, run.bundle, f"{models_dir(spark, tables_dir)}/{new_version_name()}")
-    return spark.read.schema(LABEL_SCHEMA).parquet(f"{version}/labels")
+    models, version = models_dir(spark, tables_dir), new_version_name()
+    save_bundle(spark, run.bundle, f"{models}/{version}")
+    return spark.read.schema(LABEL_SCHEMA).parquet(f"{publish_bundle(spark, models, version)}/labels")
 
 
 def candidate_scores(spark: SparkSession, tables: Tables, bundle: ModelBundle) -> DataFrame:

@@ -154,14 +154,3 @@ def publish_placements(
         raise
     finally:
         jdbc.close()
-
-
-def changed_receipts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Receipts whose warehouse changed between two snapshots, with the new warehouse."""
-    b = before.select("receipt_id", F.col("warehouse_id").alias("_before"))
-    return (
-        after.select("receipt_id", "warehouse_id")
-        .join(b, "receipt_id")
-        .where(F.col("_before").isNull() & F.col("warehouse_id").isNotNull())
-        .select("receipt_id", "warehouse_id")
-    )

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators.forest import published_bundle_dir
-from depotflow.plans import assign, incremental, model, resume
-from depotflow.sources.receipts_store import append_receipts
-from depotflow.sources.tables import SCHEMAS, Tables, load_tables, table_path
+from depotflow.operators.features import training_set
+from depotflow.operators.forest import MissingModelPart, publish_bundle, published_bundle_dir
+from depotflow.plans import assign, incremental, model, nights, refresh, resume
+from depotflow.plans.ingest import ingest_summary
+from depotflow.plans.placements import merge_placements
+from depotflow.sources.receipts_store import ReceiptVersions, append_receipts
+from depotflow.sources.tables import SCHEMAS, Tables, load_tables, read_table, table_path
+
+EVENING = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def _scorer(rows):
@@ -124,9 +130,75 @@ def test_changed_tables_change_the_training_rows(spark, sf_small, scratch):
 
 
 def test_unfinished_version_is_not_published(spark, scratch):
-    labels = spark.range(1)
     for version in ("v1", "v2", "v3"):
-        labels.write.parquet(f"{scratch}/{version}/labels")
-    os.remove(f"{scratch}/v3/labels/_SUCCESS")
+        publish_bundle(spark, scratch, version)
+    os.remove(f"{scratch}/published/v3/_SUCCESS")
+    spark.range(1).write.parquet(f"{scratch}/v4/labels")  # saved, not yet published
     assert published_bundle_dir(spark, scratch).endswith("/v2")
     assert published_bundle_dir(spark, f"{scratch}/none") is None
+
+
+def test_missing_part_of_the_published_model_aborts(spark, sf_small, scratch, monkeypatch):
+    run = model.train(spark, model.training_rows(spark, sf_small), f"{scratch}/v1", num_trees=3, max_depth=4)
+    publish_bundle(spark, scratch, "v1")
+    monkeypatch.setattr(model, "models_dir", lambda *_: scratch)
+    monkeypatch.setattr(model, "trained", lambda *_: pytest.fail("a new model was trained"))
+    assert model.published_bundle(spark, sf_small).labels == run.bundle.labels
+    for part in ("labels", "prep", "forest"):
+        os.rename(f"{scratch}/v1/{part}", f"{scratch}/{part}")
+        with pytest.raises(MissingModelPart):
+            model.published_bundle(spark, sf_small)
+        os.rename(f"{scratch}/{part}", f"{scratch}/v1/{part}")
+    # the run reports itself beside the model
+    stored = spark.read.parquet(f"{scratch}/v1/report/accuracy").first()
+    assert stored["accuracy"] == run.accuracy and 0 < run.accuracy <= 1
+    assert len(run.top_features) == 10 and run.top_features[0][1] == max(i for _, i in run.top_features)
+    assert spark.read.parquet(f"{scratch}/v1/report/classes").count() > len(run.bundle.labels)
+
+
+def test_day_and_night_share_one_table(spark, sf_small, scratch, monkeypatch):
+    versions = ReceiptVersions(f"{scratch}/receipts")
+    tables = load_tables(spark, sf_small)
+    placements = read_table(spark, sf_small, "placements")
+    args = (spark, table_path(sf_small, "receipt_docs"), tables, placements, _Bundle, versions, f"{scratch}/checkpoint", EVENING)
+    with monkeypatch.context() as stopped:  # before the night's batch
+        stopped.setattr(nights, "run_night", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            nights.work_day_and_night(*args)
+    found = nights.work_day_and_night(*args).collect()
+    assert len({(r.source, r["item"]) for r in found}) == len(found)
+    inserted = {r.status: r.documents for r in ingest_summary(spark, sf_small).collect()}["INSERTED"]
+    assert Counter(r.source for r in found) == {"RECEIPT": tables.receipts.where("warehouse_id is null").count(), "DOCUMENT": inserted}
+    assert {r.stage for r in found if r.status == "MERGED"} == {1} and {2, 3} <= {r.stage for r in found}
+    assert all((r.stage is None) == (r.warehouse_id is None) for r in found)
+
+    now = versions.current(spark, tables.receipts)
+    assert now.count() == now.select("receipt_id").distinct().count() == tables.receipts.count() + inserted
+    kept = tables.receipts.where("warehouse_id is not null")
+    assert kept.exceptAll(now).count() == 0
+    placed = {r.receipt_id: r.warehouse_id for r in now.collect()}
+    assert all(placed[int(r["item"])] == r.warehouse_id for r in found if r.source == "RECEIPT")
+    merged = {r.receipt_id: r.warehouse_id for r in merge_placements(tables.receipts, placements).collect()}
+    assert all(placed[i] == w for i, w in merged.items() if w is not None)
+
+
+def test_refreshed_training_set_equals_a_rebuild(spark, sf_small, scratch):
+    tables, sales = load_tables(spark, sf_small), f"{scratch}/sales"
+    tables.sales_history.write.parquet(sales)
+    store, versions = refresh.TrainingStore(f"{scratch}/training"), ReceiptVersions(f"{scratch}/receipts")
+    store.build(spark, tables, sales, versions)
+    assert store.rows(spark).exceptAll(training_set(tables)).count() == 0
+    before = {(r.product_id, r.warehouse_id): r.units_sold for r in store.rows(spark).collect()}
+
+    nights.merge_waiting(spark, tables, read_table(spark, sf_small, "placements"), versions)
+    tables.sales_history.limit(50).write.mode("append").parquet(sales)
+    listed = store.refresh(spark, tables, sales, versions).collect()
+    now = tables.replace(receipts=versions.current(spark, tables.receipts), sales_history=spark.read.parquet(sales))
+    want = training_set(now)
+    assert store.rows(spark).exceptAll(want).count() == want.exceptAll(store.rows(spark)).count() == 0
+    after = {(r.product_id, r.warehouse_id): r.units_sold for r in want.collect()}
+    assert listed and any(r.is_new for r in listed) and not all(r.is_new for r in listed)
+    for r in listed:
+        pair = (r.product_id, r.warehouse_id)
+        assert (r.is_new, r.units_sold_before, r.units_sold) == (pair not in before, before.get(pair), after[pair])
+    assert store.refresh(spark, tables, sales, versions).count() == 0
