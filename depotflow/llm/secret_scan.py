@@ -3,8 +3,8 @@
 Patterns give candidate spans.  The digest of each candidate's value is counted over
 the whole corpus: in how many repositories it stands and how many owners those have.
 A value that many owners share, or that one owner has in many repositories, is an example
-that gets copied around; one that stays in a few places looks live.  Long opaque strings match no pattern of their own
-and are reported only if they look live.
+that gets copied around; one that stays in a few places looks live.  Long opaque strings
+match no pattern of their own and are reported only if they look live.
 
 All of it is DataFrame expressions, and no secret is written anywhere but its digest.
 """
@@ -29,15 +29,24 @@ class Kind:
     least: int = 0
     #: A pattern the value must match too.
     also: str | None = None
+    #: A pattern the value must not match.
+    unlike: str | None = None
 
 
+#: What looks opaque but isn't: paths and names of words and short numbers between separators,
+#: UUIDs, and hexadecimal numbers, which have a kind of their own.
+ORDINARY = (
+    r"^(?:(?:[/_=+-]*+(?:[A-Z]?[a-z]++[0-9]{0,2}+|[A-Z]++|[0-9]{1,4}+)(?=[/_=+-]|$))*+[/_=+-]*+"
+    r"|[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}|[0-9a-f]+)$"
+)
+
 KINDS = (
     Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Kind("access", r"AKIA[A-Z0-9]{14,}"),
     Kind("hex", r"[0-9a-f]{16,}"),
 )
 #: Reported only if they look live: 24 or more characters, letters and digits mixed.
-OPAQUE = Kind("opaque", r"[A-Za-z0-9+/_=-]{24,}", also=r"[A-Za-z][^A-Za-z]*[0-9]|[0-9][^0-9]*[A-Za-z]")
+OPAQUE = Kind("opaque", r"[A-Za-z0-9+/_=-]{24,}", also=r"[A-Za-z][^A-Za-z]*[0-9]|[0-9][^0-9]*[A-Za-z]", unlike=ORDINARY)
 
 
 def matches(text: Column, kind: Kind, number: int) -> Column:
@@ -51,6 +60,8 @@ def matches(text: Column, kind: Kind, number: int) -> Column:
         counts = F.length(secret) >= kind.least
         if kind.also:
             counts &= secret.rlike(kind.also)
+        if kind.unlike:
+            counts &= ~secret.rlike(kind.unlike)
         return F.struct(
             F.lit(number).alias("kind"),
             n.alias("n"),
