@@ -211,7 +211,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     new = {
         "text": F.col("text"),
         "n_chars": F.length("text").cast("long"),
-        "n_lines": (F.length(text) - F.length(F.translate(text, "\n", "")) + 1).cast("long"),
+        "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
         "n_dropped": F.coalesce(F.size("lost"), F.lit(0)).cast("long"),
     }
     added = ["n_lines", "n_dropped"]
