@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from depotflow.plans import ingest, model, placements, rules, sources_check, training_data
+from depotflow.plans import audit, ingest, model, placements, rules, sources_check, training_data
 from oracle import assert_same_rows, duck, sql_text
 
 PLANS = "depotflow.plans"
@@ -21,6 +21,7 @@ CASES = [
     (rules.capacity_reason_counts, "capacity_reason_counts"),
     (rules.assignment_summary, "assignment_summary"),
     (rules.category_coverage, "category_coverage"),
+    (audit.audit_past_placements, "audit_past_placements"),
     (sources_check.validate_source_keys, "validate_source_keys"),
     (placements.apply_placements, "apply_placements"),
     (model.encode_labels, "encode_labels"),
