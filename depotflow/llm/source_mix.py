@@ -4,7 +4,8 @@ Every document has a fixed hash.  A source that should give a share of its words
 takes the documents whose hash lies below a threshold.  The threshold comes from
 histograms: words are summed by source and hash bucket, the bucket in which the
 budget runs out is split again, and so on to single documents.  Nothing is
-sorted, and a larger budget always takes a superset of a smaller one.
+sorted, and a larger budget takes a superset of a smaller one, apart from the small
+documents that fill up what the last one leaves.
 
 All of it is DataFrame expressions.
 """
