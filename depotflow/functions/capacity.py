@@ -69,3 +69,13 @@ def capacity_passes(
         .when(max_units > 0, ok_filled)
         .otherwise(quantity <= 0)
     )
+
+
+def most_units(max_units: Column, max_occupancy: float = MAX_OCCUPANCY) -> Column:
+    """The greatest whole number of units whose share of ``max_units`` (above 0) is allowed."""
+    near = F.floor(max_units * F.lit(max_occupancy))  # rounding can put it one off
+
+    def allowed(units: Column) -> Column:
+        return units.cast("double") / max_units.cast("double") <= F.lit(max_occupancy)
+
+    return F.when(allowed(near + 1), near + 1).when(allowed(near), near).otherwise(near - 1)
