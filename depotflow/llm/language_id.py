@@ -2,7 +2,7 @@
 
 Each language gets a model of character n-grams, fitted on a bounded sample of
 labelled documents.  The models of all languages share sorted arrays of n-gram
-hashes; beside each hash stand its log-probabilities, one per language.  A text goes
+hashes; beside each hash stand the values of the languages that have the n-gram.  A text goes
 to the language under which it has the lowest cross-entropy per character.  If even
 that is higher than nearly all held-back texts of the language had, the answer is
 marked as rejected.
@@ -80,92 +80,111 @@ def count_grams(texts: Sequence[str]) -> list[dict[str, np.ndarray]]:
 
 
 class HashArray:
-    """Rows of values in the order of their sorted hashes."""
-
-    def __init__(self, hashes: np.ndarray, values: np.ndarray):
-        self.hashes, self.values = hashes, values
+    """Sorted hashes, each with one entry for every language that has it."""
+
+    def __init__(self, hashes: np.ndarray, languages: np.ndarray, values: np.ndarray):
+        """The arguments list the entries in any order."""
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, firsts = np.unique(hashes[order], return_index=True)
+        #: Where each hash's entries start; the last element is their number.
+        self.firsts = np.r_[firsts, hashes.size]
+        self.languages, self.values = languages[order], values[:, order]
         #: Where the hashes with the same first bits start; a search only looks on from there.
-        self.shift = np.uint64(64 - min(20, int(hashes.size).bit_length() + 1))
-        firsts = np.arange(1 << (64 - int(self.shift)), dtype=np.uint64) << self.shift
-        self.starts = np.searchsorted(hashes, firsts)
+        self.shift = np.uint64(64 - min(20, int(self.hashes.size).bit_length() + 1))
+        steps = np.arange(1 << (64 - int(self.shift)), dtype=np.uint64) << self.shift
+        self.starts = np.searchsorted(self.hashes, steps)
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each hash, and whether it is there."""
+        """Number of each wanted hash that is there, and of the entry: one pair for each of its entries."""
         place = self.starts.take((wanted >> self.shift).view(np.int64))
         late = np.flatnonzero(self.hashes.take(place, mode="clip") < wanted)
         while late.size:
             place[late] += 1
             late = late[(self.hashes.take(place[late], mode="clip") < wanted[late]) & (place[late] < self.hashes.size)]
-        return place, self.hashes.take(place, mode="clip") == wanted
+        known = np.flatnonzero(self.hashes.take(place, mode="clip") == wanted)
+        place = np.minimum(place[known], self.hashes.size - 1)
+        first = self.firsts.take(place)
+        sizes = self.firsts.take(place + 1) - first
+        ends = np.cumsum(sizes)
+        return np.repeat(known, sizes), np.arange(ends[-1] if ends.size else 0) + np.repeat(first - ends + sizes, sizes)
 
 
 @dataclass
 class Models:
-    """The models of all languages over shared sorted arrays."""
+    """The models of all languages over shared sorted arrays, as large as the n-grams that each language has.
+
+    The log-probability of a character is a sum over the lengths of the n-grams that end
+    there: the weight that the context gives to shorter n-grams, and what the n-gram itself
+    adds to that.  Both are 0 for an n-gram that the language lacks.
+    """
 
     languages: list[str]
-    #: For each length: log-probabilities by n-gram and language.
+    #: For each length from 1: what an n-gram adds, and its weight as the context of the next character.
     grams: list[HashArray]
-    #: For each length: the log-weight of the shorter n-gram, by context and language.
-    contexts: list[HashArray]
-    #: Log-probability of a character that no language has.
-    floor: float
+    #: For each language: log-probability of a character that it lacks.
+    floors: np.ndarray
     #: Highest accepted cross-entropy of each language.
     limits: np.ndarray
 
-    def log_probabilities(self, hashes: list[np.ndarray], ends: np.ndarray, size: int = ORDER) -> np.ndarray:
-        """By character and language, for the characters at ``ends``; ``hashes`` has those of every length."""
-        if size == 0:
-            return np.full((ends.size, len(self.languages)), self.floor, np.float32)
-        grams, contexts = self.grams[size - 1], self.contexts[size - 1]
-        place, known = grams.find(hashes[size].take(ends))
-        result = grams.values.take(place, axis=0, mode="clip")
-        new = np.flatnonzero(~known)
-        if new.size:
-            place, known = contexts.find(hashes[size - 1].take(ends[new] - 1))
-            weight = np.where(known[:, None], contexts.values.take(place, axis=0, mode="clip"), np.float32(0))
-            result[new] = weight + self.log_probabilities(hashes, ends[new], size - 1)
-        return result
-
     def cross_entropies(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """By text and language, in nats per character; texts are folded and not empty."""
         gap = np.full(ORDER, 32, np.uint32)  # keeps a text's n-grams out of the text before
-        codes = np.concatenate([part for text in texts for part in (gap, text)])
-        sizes = np.array([text.size - 1 for text in texts])
-        starts = np.cumsum(sizes + ORDER + 1) - sizes
-        ends = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-        scores = self.log_probabilities(gram_hashes(codes), ends)
-        return -np.add.reduceat(scores, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
+        hashes = gram_hashes(np.concatenate([part for text in texts for part in (gap, text)]))
+        sizes = np.array([text.size for text in texts])
+        text = np.arange(sizes.size)
+        ends = np.cumsum(sizes + ORDER) - 1
+        number = np.repeat(text, sizes)
+        places = np.arange(number.size) + (number + 1) * ORDER
+        total = np.zeros(sizes.size * len(self.languages))
+        for size, grams in enumerate(self.grams, 1):
+            own, weight = grams.values
+            # the first space is only a context, and the last character is none
+            for texts_at, at, values in ((number, places, own + weight), (text, ends - sizes + 1, -own), (text, ends, -weight)):
+                found, entry = grams.find(hashes[size].take(at))
+                cells = (texts_at * len(self.languages)).take(found) + grams.languages.take(entry)
+                total += np.bincount(cells, values.take(entry), total.size)
+        return -self.floors - total.reshape(sizes.size, -1) / (sizes - 1)[:, None]
+
+
+def fit_language(tables: list[dict[str, np.ndarray]], floor: float) -> tuple[float, list[tuple[np.ndarray, np.ndarray]]]:
+    """Interpolated Kneser-Ney probabilities of one language from its counts.
+
+    Returns the log-probability of a character that the language lacks, and for each length
+    the n-grams with the two values that :class:`Models` keeps.
+    """
+    shorter, known, found = np.full(1, floor), np.zeros(1, np.uint64), []
+    for table in tables:
+        contexts, place = np.unique(table["context"], return_inverse=True)
+        total = np.bincount(place, table["count"], contexts.size)
+        weights = np.log(DISCOUNT * np.bincount(place, minlength=contexts.size) / np.maximum(total, 1))
+        less = weights[place] + shorter[np.searchsorted(known, table["rest"])]
+        known, shorter = table["gram"], np.log((table["count"] - DISCOUNT) / total[place] + np.exp(less))
+        found.append((contexts, weights, known, shorter - less))
+    if not known.size:
+        return floor, []
+    grams = []
+    for size, (_, _, gram, own) in enumerate(found, 1):
+        contexts, weights = found[size][:2] if size < len(found) else (gram[:0], own[:0])
+        hashes = np.union1d(gram, contexts)
+        values = np.zeros((2, hashes.size), np.float32)
+        values[0, np.searchsorted(hashes, gram)] = own
+        values[1, np.searchsorted(hashes, contexts)] = weights
+        grams.append((hashes, values))
+    return floor + float(found[0][1][0]), grams
 
 
 def fit_models(counts: dict[str, list[dict[str, np.ndarray]]]) -> Models:
-    """Interpolated Kneser-Ney probabilities from each language's counts."""
+    """The models of all languages from each one's counts."""
     languages = sorted(counts)
-    if not languages:
-        return Models([], [], [], 0.0, np.zeros(0))
-    characters = max([1, *(t[0]["gram"].size for t in counts.values())])
-    models = Models(languages, [], [], float(-np.log(characters + 1)), np.full(len(languages), np.inf))
-    for size in range(1, ORDER + 1):
-        tables = [counts[language][size - 1] for language in languages]
-        known, first = np.unique(np.concatenate([t["gram"] for t in tables]), return_index=True)
-        context, rest = (np.concatenate([t[x] for t in tables])[first] for x in ("context", "rest"))
-        contexts = np.unique(context)
-        weights = np.zeros((contexts.size, len(languages)), np.float32)
-        found = np.zeros((known.size, len(languages)))
-        for i, table in enumerate(tables):
-            place = np.searchsorted(contexts, table["context"])
-            total = np.bincount(place, table["count"], contexts.size)
-            kinds = np.bincount(place, minlength=contexts.size)
-            weights[:, i] = np.log(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1))
-            found[np.searchsorted(known, table["gram"]), i] = (table["count"] - DISCOUNT) / total[place]
-        if size == 1:
-            shorter = np.full(found.shape, models.floor)
-        else:
-            shorter = models.grams[-1].values[models.grams[-1].find(rest)[0]]
-        shorter = np.exp(weights[np.searchsorted(contexts, context)] + shorter)
-        models.grams.append(HashArray(known, np.log(found + shorter).astype(np.float32)))
-        models.contexts.append(HashArray(contexts, weights))
-    return models
+    characters = max([1, *(tables[0]["gram"].size for tables in counts.values())])
+    fitted = [fit_language(counts[language], float(-np.log(characters + 1))) for language in languages]
+    grams = []
+    for size in range(ORDER):
+        parts = [(i, *found[size]) for i, (_, found) in enumerate(fitted) if found]
+        if parts:
+            owners = np.concatenate([np.full(hashes.size, i, np.int32) for i, hashes, _ in parts])
+            grams.append(HashArray(np.concatenate([p[1] for p in parts]), owners, np.concatenate([p[2] for p in parts], axis=1)))
+    return Models(languages, grams, np.array([floor for floor, _ in fitted]), np.full(len(languages), np.inf))
 
 
 def train(labelled: DataFrame, docs_per_language: int = 1_000, accepted: float = 0.995) -> Models:

@@ -71,6 +71,12 @@ NOTICES = (
     Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     Template("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", needs=("lesser",)),
     Template("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation", needs=("affero",)),
+    Template("gpl-2", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation", needs=("2",)),
+    Template("gpl-3", "under the terms of the GNU General Public License version 3 as published by the Free Software Foundation", needs=("3",)),
+    Template("gpl-2", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License", needs=("2",)),
+    Template("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", needs=("3",)),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
     Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", needs=("2",)),
     Template("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
     Template("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike 4.0 International License", needs=("sharealike",)),
@@ -80,6 +86,20 @@ NOTICES = (
     Template("cc-by-nc-nd", "licensed under a Creative Commons Attribution NonCommercial NoDerivatives 4.0 International License", needs=("noncommercial", "noderivatives")),
 )
 
+#: Labels of the identifiers that name a licence in one line of a source file.
+IDENTIFIERS = {
+    "MIT": "mit", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "ISC": "isc", "Unlicense": "unlicense",
+    "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl", "AGPL-3.0": "agpl", "MPL-2.0": "mpl-2",
+    "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-ND-4.0": "cc-by-nd",
+    "CC-BY-NC-SA-4.0": "cc-by-nc-sa", "CC-BY-NC-ND-4.0": "cc-by-nc-nd",
+}
+SHORT_NOTICES = (
+    *(Template(label, f"SPDX-License-Identifier: {name}") for name, label in IDENTIFIERS.items()),
+    *(Template(label, name) for name, label in IDENTIFIERS.items() if name.startswith("CC-BY")),
+    Template("cc-by-sa", "CC BY-SA"),
+    Template("cc-by-nd", "CC BY-ND"),
+)
+
 #: Word characters (digits, letters, all bytes beyond ASCII) as themselves, A-Z lower-cased, all others as 0.
 WORD_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 0 for b in range(128)] + list(range(128, 256)), np.uint64)
 BASE, STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -175,7 +195,7 @@ def template_places(spark: SparkSession, templates: Sequence[Template]) -> DataF
     return spark.createDataFrame(rows, "gram long, template int, place int, n_grams int, length int, label string, exact boolean, needs int")
 
 
-def license_spans(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES, gap: int = 3, least: float = 0.6) -> DataFrame:
+def license_spans(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES + SHORT_NOTICES, gap: int = 3, least: float = 0.6) -> DataFrame:
     """Accepted spans of every document, and one row without a span for each document that has none.
 
     Returns ``(row, doc_id, n_words, label, exact, first_word, share)``; ``row`` numbers
