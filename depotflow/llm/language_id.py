@@ -95,18 +95,31 @@ class HashArray:
         self.starts = np.searchsorted(self.hashes, steps)
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of each wanted hash that is there, and of the entry: one pair for each of its entries."""
+        """Which of the wanted hashes are there, and where."""
         place = self.starts.take((wanted >> self.shift).view(np.int64))
         late = np.flatnonzero(self.hashes.take(place, mode="clip") < wanted)
         while late.size:
             place[late] += 1
             late = late[(self.hashes.take(place[late], mode="clip") < wanted[late]) & (place[late] < self.hashes.size)]
         known = np.flatnonzero(self.hashes.take(place, mode="clip") == wanted)
-        place = np.minimum(place[known], self.hashes.size - 1)
+        return known, np.minimum(place[known], self.hashes.size - 1)
+
+    def add_to(self, totals: np.ndarray, texts: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> None:
+        """Add to ``totals``, by text and language, the ``values`` of the entries of all ``wanted`` hashes."""
+        known, place = self.find(wanted)
+        pairs, times = texts.take(known) * self.hashes.size + place, 1
+        if len(totals) * self.hashes.size < 16 * wanted.size:  # few enough to count what repeats within a text
+            counts = np.bincount(pairs)
+            pairs = np.flatnonzero(counts)
+            times = counts.take(pairs)
+        text, place = np.divmod(pairs, self.hashes.size)
         first = self.firsts.take(place)
         sizes = self.firsts.take(place + 1) - first
         ends = np.cumsum(sizes)
-        return np.repeat(known, sizes), np.arange(ends[-1] if ends.size else 0) + np.repeat(first - ends + sizes, sizes)
+        entry = np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)
+        cells = np.repeat(text * totals.shape[1], sizes) + self.languages.take(entry)
+        found = values.take(entry) * np.repeat(np.broadcast_to(times, sizes.shape), sizes)
+        totals += np.bincount(cells, found, totals.size).reshape(totals.shape)
 
 
 @dataclass
@@ -135,15 +148,14 @@ class Models:
         ends = np.cumsum(sizes + ORDER) - 1
         number = np.repeat(text, sizes)
         places = np.arange(number.size) + (number + 1) * ORDER
-        total = np.zeros(sizes.size * len(self.languages))
+        total = np.zeros((sizes.size, len(self.languages)))
         for size, grams in enumerate(self.grams, 1):
             own, weight = grams.values
             # the first space is only a context, and the last character is none
-            for texts_at, at, values in ((number, places, own + weight), (text, ends - sizes + 1, -own), (text, ends, -weight)):
-                found, entry = grams.find(hashes[size].take(at))
-                cells = (texts_at * len(self.languages)).take(found) + grams.languages.take(entry)
-                total += np.bincount(cells, values.take(entry), total.size)
-        return -self.floors - total.reshape(sizes.size, -1) / (sizes - 1)[:, None]
+            grams.add_to(total, number, hashes[size].take(places), own + weight)
+            grams.add_to(total, text, hashes[size].take(ends - sizes + 1), -own)
+            grams.add_to(total, text, hashes[size].take(ends), -weight)
+        return -self.floors - total / (sizes - 1)[:, None]
 
 
 def fit_language(tables: list[dict[str, np.ndarray]], floor: float) -> tuple[float, list[tuple[np.ndarray, np.ndarray]]]:
