@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotflow.operators.features import assert_unique_pairs
 from depotflow.plans.model import published_bundle
 from depotflow.session import new_version_name, work_dir
 from depotflow.sources.committed import stream_source
 from depotflow.sources.receipts_store import ReceiptVersions
 from depotflow.sources.tables import load_tables, read_table, table_path
-from depotflow.streaming import assign_stream, ingest_stream
+from depotflow.streaming import assign_stream, fill_stream, ingest_stream
 
 
 def ingest_receipts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +54,13 @@ def stream_assign_new_receipts(spark: SparkSession, tables_dir: str) -> DataFram
         glob=glob,
     )
     return assign_stream.decided(spark, versions).select("receipt_id", "status", "warehouse_id")
+
+
+def watch_fill_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the placement decisions as a stream: planned units by warehouse and product, and where they are too many."""
+    tables = load_tables(spark, tables_dir)
+    assert_unique_pairs(tables.capacities, tables.inventory)
+    run_dir = work_dir(spark, "fill-stream", new_version_name())
+    source, glob = stream_source(spark, table_path(tables_dir, "placements"))
+    fill_stream.run_fill_stream(spark, source, run_dir, glob=glob)
+    return fill_stream.fill_levels(spark, tables, run_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from depotflow.plans import audit, ingest, model, placements, rules, sources_check, training_data, transfers
+from depotflow.plans import audit, incremental, ingest, model, placements, rules, sources_check, training_data, transfers
 from oracle import assert_same_rows, duck, sql_text
 
 PLANS = "depotflow.plans"
@@ -23,6 +23,7 @@ CASES = [
     (rules.category_coverage, "category_coverage"),
     (audit.audit_past_placements, "audit_past_placements"),
     (transfers.plan_stock_transfers, "plan_stock_transfers"),
+    (incremental.watch_fill_levels, "watch_fill_levels"),
     (sources_check.validate_source_keys, "validate_source_keys"),
     (placements.apply_placements, "apply_placements"),
     (model.encode_labels, "encode_labels"),
