@@ -119,6 +119,21 @@ def test_nearest_products_equal_brute_force(spark):
         assert row.suggested_product_id == (ids[0] if len(ids) == 1 else None)
 
 
+def test_two_errors_are_found_anywhere_in_names_of_any_length(spark):
+    rng = random.Random(6)
+    names = ["".join(rng.choice("abcdefgh") for _ in range(n)) for n in [*range(5, 45), 12_000]]
+    asked = []
+    for i, name in enumerate(names):
+        typed = list(name)
+        for _ in range(2):
+            at = rng.randrange(len(typed))
+            typed[at : at + 1] = rng.choice([[], ["z"], [typed[at], "z"], ["z", typed[at]]])
+        asked.append((i, "".join(typed)))
+    catalogue = table(spark, "products", [(i, name, None) for i, name in enumerate(names)])
+    found = nearest_products(spark.createDataFrame(asked, "wanted long, product_name string"), catalogue).collect()
+    assert {r.wanted: r.suggested_product_id for r in found} == {i: i for i in range(len(names))}
+
+
 def page(product, quantity, day="03-11-2025"):
     """Text of a receipt page made up for the test."""
     return f"Producto: {product}\nCantidad: {quantity}\nFecha de Ingreso: {day}"
