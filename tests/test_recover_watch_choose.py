@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import DAY, table, tables
 from depotflow.plans import choice, ingest
-from depotflow.plans.recover import recover_documents
+from depotflow.plans.recover import recover_documents, recovery_outcomes
 from depotflow.sources.receipts_store import ReceiptVersions
 from depotflow.sources.tables import read_table
 from depotflow.streaming.fill_stream import fill_levels, run_fill_stream
@@ -44,6 +44,21 @@ def test_documents_are_recovered_once(spark, sf_small, scratch):
     assert receipts.exceptAll(now).count() == 0
 
 
+def test_documents_with_very_long_names_are_recovered(spark):
+    name = "Bota " * 2_000 + "REF-1"
+    products = table(spark, "products", [(4, name, None), (5, "Bota REF-2", None)])
+    # Receipt pages made up for the test.
+    pages = {"case": name.upper(), "typing error": name[1:], "other": "Silla REF-3"}
+    docs = [
+        (path, datetime(2024, 5, 1, tzinfo=timezone.utc), 1, [f"Producto: {stated}\nCantidad: 3\nFecha de Ingreso: 03-11-2025"])
+        for path, stated in pages.items()
+    ]
+    rows = recovery_outcomes(table(spark, "receipt_docs", docs), products).collect()
+    assert {r.path: (r.outcome, r.product_id) for r in rows} == {
+        "case": ("INSERTED", 4), "typing error": ("REVIEW", None), "other": ("UNKNOWN_PRODUCT", None)
+    }
+
+
 def test_fill_levels_in_any_order(spark, scratch):
     shop = tables(
         spark,
