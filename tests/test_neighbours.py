@@ -44,3 +44,17 @@ def test_neighbours_equal_a_search_of_all_pairs(spark, vectors, scratch, known):
 def test_no_references(spark, vectors, scratch):
     nothing = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(nothing, spark.createDataFrame(vectors[1], SCHEMA), 5, scratch).count() == 0
+
+
+def test_rows_of_other_categories_are_not_searched(spark, scratch):
+    """Every category has near references for its queries, so that few queries need a second cell."""
+    rng = random.Random(5)
+
+    def vector(kind):
+        return [rng.random() / 2, *(float(i == kind) for i in range(30))]
+
+    references = spark.createDataFrame([(i, 1, vector(i % 30)) for i in range(1_500)], SCHEMA)
+    queries = spark.createDataFrame([(i, 2, vector(i % 30)) for i in range(150)], SCHEMA)
+    found = nearest_neighbours(references, queries, 5, scratch, cell_rows=50)
+    assert found.count() == 5 * 150
+    assert spark.read.parquet(f"{scratch}/others").count() <= 150
