@@ -169,7 +169,7 @@ def nearest_neighbours(references: DataFrame, queries: DataFrame, k: int, work:
         df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    equal = Window.partitionBy("features").orderBy(*PAIR)
+    equal = Window.partitionBy(F.xxhash64("features"), "features").orderBy(*PAIR)  # numbers sort faster than arrays
     kept = references.select(*PAIR, "features").withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k)
     kept = written(kept.drop("place"), "references")
     count = kept.count()
